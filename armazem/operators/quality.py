@@ -390,7 +390,9 @@ def feed_duplicate_report(tables: Tables, feeds=tuple(FEED_KEYS.items())) -> Dat
             F.sum("versions").alias("distintas"),
             F.count_if(F.col("versions") > 1).alias("chaves_conflito"))
         rows = df.groupBy("source_file").agg(F.count(F.lit(1)).alias("linhas"))
-        parts.append(rows.join(per_file, "source_file", "left").select(
+        per_file = per_file.withColumnRenamed("source_file", "_file")
+        joined = rows.join(per_file, rows["source_file"].eqNullSafe(per_file["_file"]), "left")
+        parts.append(joined.select(
             F.lit(feed).alias("tabela"), "source_file", "linhas",
             (F.col("linhas") - F.col("distintas")).alias("copias"),
             F.col("chaves_conflito").cast("bigint")))
