@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from armazem.functions.calendar import calendar_dimension
 from armazem.functions.expressions import key_to_date
+from armazem.sources.tables import literal_frame
 from armazem.model import CALENDAR_END, CALENDAR_START, CUT, SUM_MONEY
 from armazem.operators.quantiles import exact_cuts
 
@@ -225,4 +226,4 @@ def enrich(sales: DataFrame, cuts: Cuts, first_purchase: bool = True) -> DataFra
 
 def cuts_frame(spark: SparkSession, cuts: Cuts) -> DataFrame:
     rows = [(s, float(p), c) for s, p, c in cuts.rows()]
-    return spark.createDataFrame(rows, "serie string, p double, corte decimal(38,4)")
+    return literal_frame(spark, rows, "serie string, p double, corte decimal(38,4)")

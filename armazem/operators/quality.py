@@ -20,7 +20,7 @@ from armazem.functions.expressions import (
     parse_text_date, share_percent,
 )
 from armazem.model import CALENDAR, ENTITIES, FACT, FACT_ENTITIES, FEED_KEYS, FOREIGN_KEYS
-from armazem.sources.tables import Tables
+from armazem.sources.tables import Tables, literal_frame
 
 AUDITED_FACT_COLUMNS = ("fato_id", "cliente_sk", "produto_sk", "vendedor_sk", "data_sk",
                         "qtde", "valor_unitario", "vl_total")
@@ -186,7 +186,7 @@ def unused_dimension_rows(spark: SparkSession, tables: Tables, dims=KEY_DIMENSIO
             F.count_if(F.col("used").isNull()).alias("registros_orfaos"))
         share = share_percent(F.col("registros_orfaos"), F.col("total_registros"))
         # Empty dimensions have no rows to group: list them with zero counts.
-        labels = spark.createDataFrame([(label, table) for label, _, table, _, _ in ok],
+        labels = literal_frame(spark, [(label, table) for label, _, table, _, _ in ok],
                                        "dimensao string, tabela string")
         counts = labels.join(counts, ["dimensao", "tabela"], "left").fillna(
             0, ["total_registros", "registros_orfaos"])
@@ -195,7 +195,7 @@ def unused_dimension_rows(spark: SparkSession, tables: Tables, dims=KEY_DIMENSIO
             F.bround(share, 2).alias("percentual_orfaos"),
             grade_share(share, warn_up_to).alias("status"), share.alias("share")))
     if missing:
-        parts.append(spark.createDataFrame(
+        parts.append(literal_frame(spark, 
             [(label, table, 0, 0, 0.0, STATUS_NOT_FOUND, 0.0) for label, _, table, _ in missing],
             USED_SCHEMA))
     out = parts[0]
@@ -227,7 +227,7 @@ def dangling_counts(spark: SparkSession, tables: Tables, dims=KEY_DIMENSIONS) ->
     counts = joined.groupBy("dimensao").agg(
         F.sum("n").alias("total_fato"),
         F.sum(F.when(F.col("found").isNull(), F.col("n")).otherwise(0)).alias("sem_dimensao"))
-    labels = spark.createDataFrame([(label, c) for label, c, _, _, _ in ok],
+    labels = literal_frame(spark, [(label, c) for label, c, _, _, _ in ok],
                                    "dimensao string, chave_fato string")
     counts = labels.join(counts, "dimensao", "left").fillna(0, ["total_fato", "sem_dimensao"])
     return counts, missing
@@ -245,7 +245,7 @@ def dangling_fact_keys(spark: SparkSession, tables: Tables, dims=KEY_DIMENSIONS,
             F.col("sem_dimensao").cast("bigint"), F.bround(share, 2).alias("percentual_sem_dim"),
             grade_share(share, warn_up_to).alias("status"), share.alias("share")))
     if missing:
-        parts.append(spark.createDataFrame(
+        parts.append(literal_frame(spark, 
             [(label, c, 0, 0, 0.0, STATUS_NOT_FOUND, 0.0) for label, c, _, _ in missing],
             DANGLING_SCHEMA))
     out = parts[0]
@@ -258,7 +258,7 @@ def foreign_key_audit(spark: SparkSession, tables: Tables, keys=FOREIGN_KEYS) ->
     """Each declared foreign key of the fact with the rows that break it."""
     dims = [(name, fact_col, ref_table, ref_col) for name, fact_col, ref_table, ref_col in keys]
     counts, _ = dangling_counts(spark, tables, dims)
-    spec = spark.createDataFrame(
+    spec = literal_frame(spark, 
         [(name, FACT, ref_table, fact_col, ref_col) for name, fact_col, ref_table, ref_col in keys],
         "nome string, tabela string, tabela_ref string, coluna string, coluna_ref string")
     return spec.join(counts.select(F.col("dimensao").alias("nome"),
@@ -368,7 +368,7 @@ def warehouse_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     run("TIPO", types)
     run("ORFAOS_DIMENSAO", unused)
     run("SEM_DIMENSAO", dangling)
-    return spark.createDataFrame(findings, AUDIT_SCHEMA)
+    return literal_frame(spark, findings, AUDIT_SCHEMA)
 
 
 def load_counts(tables: Tables) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from armazem.functions.expressions import minute_boundaries, timestamp_literal
 from armazem.model import LOG_COLUMNS, LOG_SCHEMA
+from armazem.sources.tables import literal_frame
 
 LONG_RUN_ALERT = "ALERT - Long Running"
 LONG_RUN_MINUTES = 60
@@ -84,8 +85,8 @@ def batch_id(now: dt.datetime) -> int:
 def log_open(spark: SparkSession, log: DataFrame, package: str, now: dt.datetime,
              logid: int) -> DataFrame:
     """Add a 'RUNNING' row for a new run."""
-    row = spark.createDataFrame(
-        [(logid, batch_id(now), package, now, None, "RUNNING", None, None)], LOG_SCHEMA)
+    row = literal_frame(
+        spark, [(logid, batch_id(now), package, now, None, "RUNNING", None, None)], LOG_SCHEMA)
     return log.select(*LOG_COLUMNS).unionByName(row)
 
 

@@ -15,7 +15,7 @@ from armazem.model import CUT, FACT_COLUMNS
 from armazem.operators import enrich as E
 from armazem.operators import reports as R
 from armazem.operators.quantiles import exact_quantiles, lower_rank_quantiles
-from armazem.sources.tables import Tables
+from armazem.sources.tables import Tables, literal_frame
 
 
 def _tables(spark: SparkSession, warehouse_dir: str) -> Tables:
@@ -143,7 +143,7 @@ def approx_sale_band_cuts(spark: SparkSession, warehouse_dir: str,
     """Quartile cuts of line totals from one sketch pass (rank error <= 0.001 n)."""
     probs = (0.25, 0.5, 0.75)
     values = lower_rank_quantiles(sales(spark, warehouse_dir), "vl_total", probs, relative_error)
-    return spark.createDataFrame([(float(p), v) for p, v in zip(probs, values)],
+    return literal_frame(spark, [(float(p), v) for p, v in zip(probs, values)],
                                  "p double, corte double")
 
 

@@ -6,7 +6,9 @@ Reads are lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,4 +78,35 @@ def table_inventory(tables: Tables, names: Iterable[str]) -> DataFrame:
             rows.append((name, frame.count(), len(frame.columns), "OK"))
         except Exception:  # an unreadable table is itself the finding
             rows.append((name, None, None, "ERRO"))
-    return tables.spark.createDataFrame(rows, INVENTORY_SCHEMA)
+    return literal_frame(tables.spark, rows, INVENTORY_SCHEMA)
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str
+                  ) -> DataFrame:
+    """A small frame of literal rows built inside the JVM (no Python workers).
+
+    For result tables of a handful of rows: the rows become one ``inline`` of an
+    array of literal structs over a single-row range.
+    """
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    rows = list(rows)
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def _literal(value, data_type: T.DataType):
+    """A typed literal; text forms keep dates, times and decimals exact."""
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(value, (bytes, bytearray)):
+        return F.unhex(F.lit(bytes(value).hex()))
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast(data_type)
+    if isinstance(value, (dt.date, Decimal)):
+        return F.lit(str(value)).cast(data_type)
+    return F.lit(value).cast(data_type)
