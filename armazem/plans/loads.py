@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -186,19 +187,24 @@ def _sales_load(spark: SparkSession, staged: StagedFeed, source_file: str | None
     rec.unmatched, rec.loaded = int(stats["unmatched"]), int(stats["loaded"])
     rec.present = n - rec.loaded - rec.unmatched
     unmatched_path = None
-    if rec.unmatched:
-        flags = [F.col(e.surrogate_key).isNull().alias(f"sem_{e.name}") for e in FACT_ENTITIES]
-        unmatched = split.where(~F.col("matched")).select(
-            F.lit(source_file).alias("source_file"), *rows.columns, *flags)
-        unmatched_path = store.write_snapshot("unmatched_sales", unmatched, f"{day:%Y%m%d}")
     load_id = None
-    if rec.loaded:
-        keyed = split.where(F.col("matched")).select(
-            "cod_venda", "cliente_sk", "produto_sk", "vendedor_sk",
-            date_key(F.col("dt_venda")).alias("data_sk"), "qtde", "valor_unitario")
-        rows_out, _ = FA.fact_rows(keyed, max_fact_id, (rec.loaded, stats["lo"], stats["hi"]))
-        month = (F.col("data_sk") / 100).cast("int")
-        load_id = store.append(FACT, rows_out.withColumn("ano_mes", month), ["ano_mes"])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        unmatched_write = None
+        if rec.unmatched:
+            flags = [F.col(e.surrogate_key).isNull().alias(f"sem_{e.name}") for e in FACT_ENTITIES]
+            unmatched = split.where(~F.col("matched")).select(
+                F.lit(source_file).alias("source_file"), *rows.columns, *flags)
+            unmatched_write = pool.submit(store.write_snapshot, "unmatched_sales", unmatched,
+                                          f"{day:%Y%m%d}")
+        if rec.loaded:
+            keyed = split.where(F.col("matched")).select(
+                "cod_venda", "cliente_sk", "produto_sk", "vendedor_sk",
+                date_key(F.col("dt_venda")).alias("data_sk"), "qtde", "valor_unitario")
+            rows_out, _ = FA.fact_rows(keyed, max_fact_id, (rec.loaded, stats["lo"], stats["hi"]))
+            month = (F.col("data_sk") / 100).cast("int")
+            load_id = store.append(FACT, rows_out.withColumn("ano_mes", month), ["ano_mes"])
+        if unmatched_write is not None:
+            unmatched_path = unmatched_write.result()
     return rec, load_id, max_fact_id + rec.loaded, unmatched_path
 
 
@@ -214,9 +220,14 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
     failed day is logged 'FAILED', keeps nothing, and later days still run.
     ``fail_on`` forces a failure on given days (to exercise that path).
     """
-    staged = {e.name: StagedFeed(spark, store, e.feed, feeds[e.feed], e, quarantine=True)
-              for e in ENTITIES}
-    sales = StagedFeed(spark, store, SALES_FEED, feeds[SALES_FEED], quarantine=True)
+    # The five feeds are staged as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        futures = {e.name: pool.submit(StagedFeed, spark, store, e.feed, feeds[e.feed], e, True)
+                   for e in ENTITIES}
+        futures[SALES_FEED] = pool.submit(StagedFeed, spark, store, SALES_FEED,
+                                          feeds[SALES_FEED], None, True)
+        staged = {e.name: futures[e.name].result() for e in ENTITIES}
+        sales = futures[SALES_FEED].result()
     days = sorted({b.day for s in (*staged.values(), sales) for b in s.batches})
 
     dims = {e.name: start.dims[e.name].select(*e.dimension_columns) for e in ENTITIES}
@@ -241,7 +252,8 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
         clock = time.monotonic()
         opened = L.log_open(spark, log, package, started, logid)
         # The open row is written at once; it is committed with the day's outcome.
-        store.write_snapshot(LOG, opened, f"{day:%Y%m%d}-open")
+        pool = ThreadPoolExecutor(max_workers=5)
+        log_write = pool.submit(store.write_snapshot, LOG, opened, f"{day:%Y%m%d}-open")
         log = opened
         try:
             if fail_on and day in fail_on:
@@ -249,6 +261,8 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             day_dims = dict(dims)
             day_paths = dict(current_paths)
             entries = []
+            # The day's dimension merges are independent: plan each, write them concurrently.
+            writes = {}
             for e in ENTITIES:
                 s = staged[e.name]
                 changed = False
@@ -261,10 +275,15 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
                     day_dims[e.name] = merge_batch(e, day_dims[e.name], records, day, n)
                     changed = True
                 if changed:
-                    path = store.write_snapshot(e.dimension, day_dims[e.name], f"{day:%Y%m%d}")
+                    writes[e.name] = pool.submit(store.write_snapshot, e.dimension,
+                                                 day_dims[e.name], f"{day:%Y%m%d}")
+            for e in ENTITIES:
+                if e.name in writes:
+                    path = writes[e.name].result()
                     day_dims[e.name] = spark.read.schema(dim_schemas[e.name]).parquet(path)
                     day_paths[e.name] = path
                     entries.append((e.dimension, path, None))
+            log_write.result()
             fact_now = given_fact
             if load_ids:
                 fact_now = fact_now.unionByName(store.appended(FACT, list(FACT_COLUMNS), load_ids))
@@ -294,6 +313,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             load_ids += day_load_ids
             loaded_total += result.facts_loaded
         except Exception as exc:  # the day fails alone; later days still run
+            pool.shutdown(wait=True)
             result.status = "FAILED"
             result.error = "".join(traceback.format_exception_only(type(exc), exc)).strip()
             result.facts_loaded = 0
@@ -305,6 +325,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             fail_path = store.write_snapshot(LOG, failed, f"{day:%Y%m%d}-failed")
             store.commit([(LOG, fail_path, None)], label=f"{day} failed")
             log = spark.read.schema(log_schema).parquet(fail_path)
+        pool.shutdown(wait=True)
         results.append(result)
 
     _count_active_customers(spark, results, customer_paths, start.dims[CUSTOMER.name])
