@@ -57,38 +57,57 @@ def analysable(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("vl_total").isNotNull())
 
 
-def star_join(fact: DataFrame, dim_cliente: DataFrame, dim_produto: DataFrame,
-              dim_vendedor: DataFrame, calendar: DataFrame) -> DataFrame:
+def star_join(fact: DataFrame, dim_cliente: DataFrame | None, dim_produto: DataFrame | None,
+              dim_vendedor: DataFrame | None, calendar: DataFrame | None) -> DataFrame:
     """Each analysable sale with the versions it was loaded with and its day.
 
     Left joins by surrogate key (whatever ``ativo`` says) and by ``data_sk`` to
-    the calendar; an unmatched side leaves NULLs. The calendar has a fixed size
-    and is broadcast; the dimensions are joined by key and left to AQE, which
-    broadcasts them when small and splits skewed partitions otherwise.
+    the calendar; an unmatched side leaves NULLs. Surrogate keys are unique in
+    each dimension, so a side passed as ``None`` is simply left out: a report
+    that needs no customer column never joins (or shuffles) the customers.
+    The calendar has a fixed size and is broadcast; the dimensions are joined by
+    key and left to AQE, which broadcasts them when small and splits skewed
+    partitions otherwise.
     """
-    customers = dim_cliente.select(
-        "cliente_sk", "cod_cliente", F.col("nome").alias("nome_cliente"), "cpf", "email",
-        "dt_nascimento", F.col("ativo").alias("cliente_ativo"))
-    products = dim_produto.select(
-        "produto_sk", "cod_produto", "descricao", "categoria", "preco_atual", "dt_inicio",
-        "dt_fim", F.col("ativo").alias("produto_ativo"), "hash_attr")
-    sellers = dim_vendedor.select(
-        "vendedor_sk", "cod_vendedor", F.col("nome").alias("nome_vendedor"),
-        F.col("regiao").alias("regiao_vendedor"), "dt_admissao",
-        F.col("ativo").alias("vendedor_ativo"))
-    days = calendar.select("data_sk", "data_completa", "ano", "mes", "trimestre", "nome_mes",
-                           "dia", "nome_dia", "fim_de_semana")
-    wide = (analysable(fact)
-            .join(customers, "cliente_sk", "left")
-            .join(products, "produto_sk", "left")
-            .join(sellers, "vendedor_sk", "left")
-            .join(F.broadcast(days), "data_sk", "left"))
-    return wide.select(*STAR_COLUMNS)
-
-
-def star_join_tables(spark: SparkSession, tables) -> DataFrame:
-    return star_join(tables["fato_vendas"], tables["dim_cliente"], tables["dim_produto"],
-                     tables["dim_vendedor"], calendar_dimension(spark))
+    wide = analysable(fact)
+    columns = list(STAR_COLUMNS[:9])
+    if dim_cliente is not None:
+        customers = dim_cliente.select(
+            "cliente_sk", "cod_cliente", F.col("nome").alias("nome_cliente"), "cpf", "email",
+            "dt_nascimento", F.col("ativo").alias("cliente_ativo"))
+        wide = wide.join(customers, "cliente_sk", "left")
+        columns += STAR_COLUMNS[9:15]
+    if dim_produto is not None:
+        products = dim_produto.select(
+            "produto_sk", "cod_produto", "descricao", "categoria", "preco_atual", "dt_inicio",
+            "dt_fim", F.col("ativo").alias("produto_ativo"), "hash_attr")
+        wide = wide.join(products, "produto_sk", "left")
+        columns += STAR_COLUMNS[15:23]
+    if dim_vendedor is not None:
+        sellers = dim_vendedor.select(
+            "vendedor_sk", "cod_vendedor", F.col("nome").alias("nome_vendedor"),
+            F.col("regiao").alias("regiao_vendedor"), "dt_admissao",
+            F.col("ativo").alias("vendedor_ativo"))
+        wide = wide.join(sellers, "vendedor_sk", "left")
+        columns += STAR_COLUMNS[23:28]
+    if calendar is not None:
+        days = calendar.select("data_sk", "data_completa", "ano", "mes", "trimestre",
+                               "nome_mes", "dia", "nome_dia", "fim_de_semana")
+        wide = wide.join(F.broadcast(days), "data_sk", "left")
+        columns += STAR_COLUMNS[28:]
+    return wide.select(*columns)
+
+
+def star_join_tables(spark: SparkSession, tables,
+                     sides: tuple[str, ...] = ("cliente", "produto", "vendedor", "calendario")
+                     ) -> DataFrame:
+    """The star join over a table mapping, with only the ``sides`` a report needs."""
+    return star_join(
+        tables["fato_vendas"],
+        tables["dim_cliente"] if "cliente" in sides else None,
+        tables["dim_produto"] if "produto" in sides else None,
+        tables["dim_vendedor"] if "vendedor" in sides else None,
+        calendar_dimension(spark) if "calendario" in sides else None)
 
 
 def sale_day(data_sk: Column) -> Column:

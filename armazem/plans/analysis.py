@@ -22,8 +22,11 @@ def _tables(spark: SparkSession, warehouse_dir: str) -> Tables:
     return Tables(spark, warehouse_dir)
 
 
-def wide_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return E.star_join_tables(spark, _tables(spark, warehouse_dir))
+def wide_sales(spark: SparkSession, warehouse_dir: str,
+               sides: tuple[str, ...] = ("cliente", "produto", "vendedor", "calendario")
+               ) -> DataFrame:
+    """The star join, with only the dimension sides a report reads."""
+    return E.star_join_tables(spark, _tables(spark, warehouse_dir), sides)
 
 
 def sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -37,16 +40,16 @@ def star_join(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def region_category_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Revenue, quantity, distinct products and selling sellers per region and category."""
-    return R.region_category_report(wide_sales(spark, warehouse_dir))
+    return R.region_category_report(wide_sales(spark, warehouse_dir, ("produto", "vendedor")))
 
 
 def monthly_product_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Monthly revenue, quantity and mean line total per product (see exports for the CSV)."""
-    return R.monthly_product_report(wide_sales(spark, warehouse_dir))
+    return R.monthly_product_report(wide_sales(spark, warehouse_dir, ("produto", "calendario")))
 
 
 def sales_overview(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return R.sales_overview(wide_sales(spark, warehouse_dir))
+    return R.sales_overview(wide_sales(spark, warehouse_dir, ("produto", "calendario")))
 
 
 def fact_preview(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -148,7 +151,8 @@ def approx_sale_band_cuts(spark: SparkSession, warehouse_dir: str,
 
 
 def approx_distinct_customers_by_region(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return R.approx_distinct_customers_by_region(wide_sales(spark, warehouse_dir), 0.01)
+    return R.approx_distinct_customers_by_region(
+        wide_sales(spark, warehouse_dir, ("vendedor",)), 0.01)
 
 
 def cuts_as_decimal(df: DataFrame) -> DataFrame:

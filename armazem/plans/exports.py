@@ -40,7 +40,7 @@ def sales_enrichment_export(spark: SparkSession, warehouse_dir: str) -> DataFram
 
 def monthly_product_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The monthly product report as one CSV sorted by year and month, read back."""
-    report = R.monthly_product_report(A.wide_sales(spark, warehouse_dir))
+    report = R.monthly_product_report(A.wide_sales(spark, warehouse_dir, ("produto", "calendario")))
     return _export(spark, report, "monthly-product-report", single_file=True)
 
 
