@@ -132,3 +132,48 @@ def test_customer_history_on_real_feed(spark, sf001):
         else:
             assert r["cliente_sk"] > top
     assert out.where(F.col("ativo")).count() >= dim.where(F.col("ativo")).count()
+
+
+def test_golden_labels_on_the_seed(spark, first_load):
+    w = first_load.warehouse
+    cuts = E.compute_cuts(E.analysable(w.fact))
+    assert [float(c) for c in cuts.band] == [87.5, 737.5]
+    assert [float(c) for c in cuts.seller] == [133.0, 918.0]
+    assert [float(c) for c in cuts.tier] == [120.0, 1590.0]
+    assert [float(c) for c in cuts.ticket] == [100.0]
+    labelled = {r["cod_venda_origem"]: r for r in E.enrich(E.analysable(w.fact), cuts).collect()}
+    want = {
+        1: ("High", "Alta Performance", "Ticket Alto", "Ouro", "Fim de Semana", "Novo"),
+        2: ("Medium", "Baixa Performance", "Ticket Baixo", "Bronze", "Fim de Semana", "Novo"),
+        3: ("Medium", "Média Performance", "Ticket Alto", "Prata", "Dia Útil", "Novo"),
+        4: ("Low", "Alta Performance", "Ticket Baixo", "Ouro", "Dia Útil", "Recorrente"),
+    }
+    for sale, labels in want.items():
+        r = labelled[sale]
+        assert (r["faixa_venda"], r["performance_vendedor"], r["classificacao_ticket"],
+                r["categoria_cliente"], r["tipo_dia"], r["novo_recorrente"]) == labels
+        assert r["sazonalidade"] == "Outono"
+
+
+def test_golden_describe_and_unused_calendar(spark, first_load):
+    from armazem.operators import quality as QU
+    from armazem.operators.quantiles import exact_quantiles
+    from armazem.sources.tables import Tables
+    w = first_load.warehouse
+    sales = E.analysable(w.fact)
+    stats = {r["medida"]: r for r in R.describe_measures(
+        sales, R.MEASURES, {"vl_total": exact_quantiles(sales, "vl_total", (0.25, 0.5, 0.75))})
+        .collect()}
+    v = stats["vl_total"]
+    assert (v["contagem"], v["media"], v["minimo"], v["maximo"]) == (4, 700.0, 50.0, 2500.0)
+    assert round(v["desvio"], 4) == 1200.6942
+    assert (v["q25"], v["q50"], v["q75"]) == (87.5, 125.0, 737.5)
+    tables = Tables(spark, None, {"fato_vendas": w.fact, "dim_cliente": w.dims["cliente"],
+                                  "dim_produto": w.dims["produto"],
+                                  "dim_vendedor": w.dims["vendedor"]})
+    unused = {r["dimensao"]: r for r in QU.unused_dimension_rows(spark, tables).collect()}
+    assert unused["Data"]["registros_orfaos"] == 18626
+    assert unused["Data"]["percentual_orfaos"] == 99.99 and unused["Data"]["status"] == "CRÍTICO"
+    assert {unused[d]["status"] for d in ("Cliente", "Produto", "Vendedor")} == {"OK"}
+    dangling = QU.dangling_fact_keys(spark, tables).collect()
+    assert {r["status"] for r in dangling} == {"OK"}
