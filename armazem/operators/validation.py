@@ -29,6 +29,11 @@ REJECTION_SCHEMA = T.StructType([
 ])
 
 
+def conform(feed: DataFrame, schema: T.StructType) -> DataFrame:
+    """The feed with exactly the declared columns, cast to the declared types."""
+    return feed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _payload(feed: DataFrame) -> list[str]:
     """Columns compared between rows: all but the load time."""
     return [c for c in feed.columns if c != "dt_carga"]

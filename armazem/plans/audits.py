@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armazem.model import CUSTOMER, FACT, WAREHOUSE_TABLES
 from armazem.operators import quality as Q

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from armazem.sources.tables import literal_frame
 from armazem.functions.expressions import date_key
 from armazem.model import (
-    CUSTOMER, ENTITIES, FACT, FACT_COLUMNS, FACT_ENTITIES, LOG, LOG_COLUMNS, SALES_FEED, Entity,
+    CUSTOMER, ENTITIES, FACT, FACT_COLUMNS, FACT_ENTITIES, FEED_SCHEMAS, LOG, LOG_COLUMNS,
+    SALES_FEED, Entity,
 )
 from armazem.operators import facts as FA
 from armazem.operators import runlog as L
 from armazem.operators.keys import max_key
 from armazem.operators.scd2 import BROADCAST_ROWS, merge_batch
-from armazem.operators.validation import stage, staged_records, staging_validation
+from armazem.operators.validation import conform, stage, staged_records, staging_validation
 from armazem.sources.store import SnapshotStore
 
 PACKAGE = "CARGA_DW_DIARIA"
@@ -63,6 +64,7 @@ class StagedFeed:
     def __init__(self, spark: SparkSession, store: SnapshotStore, table: str, feed: DataFrame,
                  entity: Entity | None = None, quarantine: bool = False):
         self.table = table
+        feed = conform(feed, FEED_SCHEMAS[table])
         self.rejections = staging_validation(table, feed)
         staged = stage(table, feed, self.rejections)
         if entity is not None:

@@ -22,9 +22,10 @@ from armazem.operators import runlog as L
 from armazem.operators.keys import assign_keys, max_key
 from armazem.operators.scd2 import scd2_changes as _classify
 from armazem.operators.validation import (
-    constraint_violations, distinct_sales, stage, staged_records, staging_validation as _validate,
+    ConstraintViolation, constraint_violations, distinct_sales, refuse_if_violated,
+    staging_validation as _validate,
 )
-from armazem.plans.loads import Warehouse, appended_facts, daily_load, history_load
+from armazem.plans.loads import StagedFeed, Warehouse, appended_facts, daily_load, history_load
 from armazem.session import new_run_dir
 from armazem.sources.store import SnapshotStore
 from armazem.sources.tables import Tables, literal_frame
@@ -94,16 +95,41 @@ def unmatched_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Counts of feed sales that would break each declared constraint of the fact."""
+    """Counts of feed sales that would break each declared constraint of the fact.
+
+    The feed sales are then offered to a guarded write: it goes ahead only when
+    every count is zero, and is refused otherwise.
+    """
     t = _tables(spark, warehouse_dir)
-    return constraint_violations(t[SALES_FEED], t[FACT], t["dim_cliente"], t["dim_produto"],
-                                 t["dim_vendedor"])
+    violations = constraint_violations(t[SALES_FEED], t[FACT], t["dim_cliente"],
+                                       t["dim_produto"], t["dim_vendedor"])
+    counts = violations.collect()
+    checked = literal_frame(spark, [(r["restricao"], r["violacoes"]) for r in counts],
+                            "restricao string, violacoes bigint")
+    try:
+        refuse_if_violated(checked)
+    except ConstraintViolation:
+        return checked
+    resolved = FA.resolve_fact_keys(distinct_sales(t[SALES_FEED]), _dims(t))
+    rows, _ = FA.fact_rows(resolved, max_key(t[FACT], "fato_id"))
+    store = SnapshotStore(spark, new_run_dir(spark, "checked-facts"))
+    store.commit([(FACT, store.write_snapshot(FACT, rows), None)], label="checked")
+    return checked
 
 
 def staging_validation(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Rejected (table, file, key, rule) over the five feeds."""
+    """Rejected (table, file, key, rule) over the five feeds.
+
+    Each feed is staged with its declared schema, load time and file name; the
+    rejected rows are written to a quarantine folder and the rest to a staged
+    table partitioned by file, ready for the load.
+    """
     t = _tables(spark, warehouse_dir)
-    parts = [_validate(name, t[name], FEED_KEYS[name]) for name in FEED_TABLES]
+    store = SnapshotStore(spark, new_run_dir(spark, "staging"))
+    parts = []
+    for name in FEED_TABLES:
+        entity = next((e for e in ENTITIES if e.feed == name), None)
+        parts.append(StagedFeed(spark, store, name, t[name], entity, quarantine=True).rejections)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
