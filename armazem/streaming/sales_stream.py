@@ -66,14 +66,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def fact_batch(spark: SparkSession, batch: DataFrame, given_fact: DataFrame,
-               dims: dict[str, DataFrame], out: FactStream, batch_id: int) -> None:
-    """Process one micro-batch of landed sales rows into the fact."""
+               dims: dict[str, DataFrame], out: FactStream, batch_id: int,
+               state: dict | None = None) -> None:
+    """Process one micro-batch of landed sales rows into the fact.
+
+    ``state`` carries the largest fact ID between micro-batches of one run; it
+    is recomputed from the written data after a restart.
+    """
+    state = {} if state is None else state
     rows = stage(SALES_FEED, batch, staging_validation(SALES_FEED, batch))
     split = FA.split_matched(rows, dims)
-    unmatched = split.where(~F.col("matched"))
-    flags = [F.col(e.surrogate_key).isNull().alias(f"sem_{e.name}") for e in FACT_ENTITIES]
-    unmatched.select(*rows.columns, *flags, F.lit(batch_id).alias("batch_id")) \
-        .write.mode("append").parquet(out.unmatched_path)
     matched = split.where(F.col("matched")).select(
         "cod_venda", "cliente_sk", "produto_sk", "vendedor_sk", "dt_venda", "qtde",
         "valor_unitario", "dt_carga")
@@ -83,16 +85,25 @@ def fact_batch(spark: SparkSession, batch: DataFrame, given_fact: DataFrame,
     if appended is not None:
         fact_now = fact_now.unionByName(appended.select(*FACT_COLUMNS))
     new = FA.new_sales(winners, fact_now)
-    stats = new.agg(F.count(F.lit(1)).alias("n"), F.min("cod_venda").alias("lo"),
-                    F.max("cod_venda").alias("hi")).first()
+    # One job for both counts: unmatched rows, and the new sales' count and ID range.
+    stats = (split.agg(F.count_if(~F.col("matched")).alias("unmatched"))
+             .crossJoin(new.agg(F.count(F.lit(1)).alias("n"), F.min("cod_venda").alias("lo"),
+                                F.max("cod_venda").alias("hi")))).first()
+    if stats["unmatched"]:
+        flags = [F.col(e.surrogate_key).isNull().alias(f"sem_{e.name}") for e in FACT_ENTITIES]
+        split.where(~F.col("matched")).select(*rows.columns, *flags,
+                                              F.lit(batch_id).alias("batch_id")) \
+            .write.mode("append").parquet(out.unmatched_path)
     if not stats["n"]:
         return
-    top = fact_now.agg(F.max("fato_id")).first()[0] or 0
+    if "top" not in state:
+        state["top"] = int(fact_now.agg(F.max("fato_id")).first()[0] or 0)
     keyed = new.select("cod_venda", "cliente_sk", "produto_sk", "vendedor_sk",
                        date_key(F.col("dt_venda")).alias("data_sk"), "qtde", "valor_unitario")
-    rows_out, _ = FA.fact_rows(keyed, int(top), (stats["n"], stats["lo"], stats["hi"]))
+    rows_out, n = FA.fact_rows(keyed, state["top"], (stats["n"], stats["lo"], stats["hi"]))
     rows_out.withColumn(FACT_MONTH, (F.col("data_sk") / 100).cast("int")) \
         .write.mode("append").partitionBy(FACT_MONTH).parquet(out.fact_path)
+    state["top"] += n
 
 
 def start_fact_stream(spark: SparkSession, landing: str, given_fact: DataFrame,
@@ -100,8 +111,10 @@ def start_fact_stream(spark: SparkSession, landing: str, given_fact: DataFrame,
                       files_per_batch: int | None = 1, available_now: bool = True):
     """Start the fact stream; returns the running ``StreamingQuery``."""
     stream = read_landing(spark, landing, files_per_batch)
+    state: dict = {}
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: fact_batch(spark, df, given_fact, dims, out, bid))
+              .foreachBatch(lambda df, bid: fact_batch(spark, df, given_fact, dims, out, bid,
+                                                       state))
               .option("checkpointLocation", out.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
