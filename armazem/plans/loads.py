@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.sources.tables import literal_frame
 from armazem.functions.expressions import date_key
 from armazem.model import (
     CUSTOMER, ENTITIES, FACT, FACT_COLUMNS, FACT_ENTITIES, FEED_SCHEMAS, LOG, LOG_COLUMNS,
@@ -33,6 +32,7 @@ from armazem.operators.keys import max_key
 from armazem.operators.scd2 import BROADCAST_ROWS, merge_batch
 from armazem.operators.validation import conform, stage, staged_records, staging_validation
 from armazem.sources.store import SnapshotStore
+from armazem.sources.tables import literal_frame
 
 PACKAGE = "CARGA_DW_DIARIA"
 
@@ -127,11 +127,16 @@ def history_load(spark: SparkSession, entity: Entity, feed: DataFrame, dim: Data
 
 @dataclass
 class Warehouse:
-    """The state a load starts from: dimensions, fact and run log."""
+    """The state a load starts from: dimensions, fact, run log and unmatched sales.
+
+    ``unmatched`` holds (source_file, cod_venda) of sales already found
+    unkeyable; such a row is never retried when its file is loaded again.
+    """
 
     dims: dict[str, DataFrame]
     fact: DataFrame
     log: DataFrame
+    unmatched: DataFrame | None = None
 
 
 @dataclass
@@ -152,6 +157,7 @@ class DayResult:
     total_facts: int | None = None
     status: str = "SUCCESS"
     error: str | None = None
+    seconds: float = 0.0
     files: list[FileReconciliation] = field(default_factory=list)
 
 
@@ -165,12 +171,14 @@ class LoadResult:
 
 def _sales_load(spark: SparkSession, staged: StagedFeed, source_file: str | None,
                 dims: dict[str, DataFrame], fact: DataFrame, max_fact_id: int,
-                store: SnapshotStore, day: dt.date) -> tuple[FileReconciliation, str | None, int,
-                                                            str | None]:
+                store: SnapshotStore, day: dt.date, settled: DataFrame | None = None
+                ) -> tuple[FileReconciliation, str | None, int, str | None]:
     """Load one sales file; returns its reconciliation, load id, new max id, unmatched path.
 
     One aggregate counts the new, unmatched and matched sales (and the ID range
     the fact keys need); then the unmatched sales and the new facts are written.
+    Rows of this file listed in ``settled`` (found unkeyable by an earlier load)
+    stay unmatched and are not retried.
     """
     rec = FileReconciliation(source_file)
     rec.rejected = staged.rejected_counts.get(source_file, 0)
@@ -179,23 +187,35 @@ def _sales_load(spark: SparkSession, staged: StagedFeed, source_file: str | None
     if n == 0:
         return rec, None, max_fact_id, None
     rows = staged.batch(source_file).drop("dt_carga", "source_file")
+    columns = rows.columns
+    if settled is not None:
+        done = (settled.where(same_file("source_file", source_file)).select("cod_venda")
+                .distinct().withColumn("_settled", F.lit(True)))
+        rows = rows.join(F.broadcast(done) if n <= FA.BROADCAST_ROWS else done, "cod_venda",
+                         "left")
+    else:
+        rows = rows.withColumn("_settled", F.lit(None).cast("boolean"))
     new = FA.new_sales(rows, fact, n)
-    split = FA.split_matched(new, dims)
+    split = FA.split_matched(new, dims).withColumn(
+        "matched", F.col("matched") & F.col("_settled").isNull())
+    fresh_unmatched = ~F.col("matched") & F.col("_settled").isNull()
     stats = split.agg(
-        F.count_if(~F.col("matched")).alias("unmatched"),
+        F.count_if(fresh_unmatched).alias("unmatched"),
+        F.count_if(F.col("_settled").isNotNull()).alias("settled"),
         F.count_if(F.col("matched")).alias("loaded"),
         F.min(F.when(F.col("matched"), F.col("cod_venda"))).alias("lo"),
         F.max(F.when(F.col("matched"), F.col("cod_venda"))).alias("hi")).first()
-    rec.unmatched, rec.loaded = int(stats["unmatched"]), int(stats["loaded"])
+    fresh, rec.loaded = int(stats["unmatched"]), int(stats["loaded"])
+    rec.unmatched = fresh + int(stats["settled"])
     rec.present = n - rec.loaded - rec.unmatched
     unmatched_path = None
     load_id = None
     with ThreadPoolExecutor(max_workers=2) as pool:
         unmatched_write = None
-        if rec.unmatched:
+        if fresh:
             flags = [F.col(e.surrogate_key).isNull().alias(f"sem_{e.name}") for e in FACT_ENTITIES]
-            unmatched = split.where(~F.col("matched")).select(
-                F.lit(source_file).alias("source_file"), *rows.columns, *flags)
+            unmatched = split.where(fresh_unmatched).select(
+                F.lit(source_file).alias("source_file"), *columns, *flags)
             unmatched_write = pool.submit(store.write_snapshot, "unmatched_sales", unmatched,
                                           f"{day:%Y%m%d}")
         if rec.loaded:
@@ -243,6 +263,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
     current_paths: dict[str, str] = {}
     customer_paths: dict[dt.date, str | None] = {}
     load_ids: list[str] = []
+    unmatched_paths: list[str] = []
     results: list[DayResult] = []
     loaded_total = 0
 
@@ -290,10 +311,12 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             if load_ids:
                 fact_now = fact_now.unionByName(store.appended(FACT, list(FACT_COLUMNS), load_ids))
             day_load_ids = []
+            day_unmatched: list[str] = []
             day_max = max_fact_id
             for b in (b for b in sales.batches if b.day == day):
                 rec, load_id, day_max, unmatched_path = _sales_load(
-                    spark, sales, b.source_file, day_dims, fact_now, day_max, store, day)
+                    spark, sales, b.source_file, day_dims, fact_now, day_max, store, day,
+                    start.unmatched)
                 result.files.append(rec)
                 result.facts_loaded += rec.loaded
                 if load_id:
@@ -303,6 +326,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
                         store.appended(FACT, list(FACT_COLUMNS), [load_id]))
                 if unmatched_path:
                     entries.append(("unmatched_sales", unmatched_path, None))
+                    day_unmatched.append(unmatched_path)
             result.total_facts = given_facts + loaded_total + result.facts_loaded
             finished = started + dt.timedelta(seconds=time.monotonic() - clock)
             closed = L.log_close(log, logid, finished, result.facts_loaded)
@@ -313,6 +337,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             dims, max_fact_id, current_paths = day_dims, day_max, day_paths
             customer_paths[day] = current_paths.get(CUSTOMER.name)
             load_ids += day_load_ids
+            unmatched_paths += day_unmatched
             loaded_total += result.facts_loaded
         except Exception as exc:  # the day fails alone; later days still run
             pool.shutdown(wait=True)
@@ -328,13 +353,19 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             store.commit([(LOG, fail_path, None)], label=f"{day} failed")
             log = spark.read.schema(log_schema).parquet(fail_path)
         pool.shutdown(wait=True)
+        result.seconds = round(time.monotonic() - clock, 3)
         results.append(result)
 
     _count_active_customers(spark, results, customer_paths, start.dims[CUSTOMER.name])
     fact_final = given_fact
     if load_ids:
         fact_final = fact_final.unionByName(store.appended(FACT, list(FACT_COLUMNS), load_ids))
-    return LoadResult(results, store, load_ids, Warehouse(dims, fact_final, log))
+    settled = start.unmatched.select("source_file", "cod_venda") if start.unmatched is not None \
+        else None
+    for path in unmatched_paths:
+        part = spark.read.parquet(path).select("source_file", "cod_venda")
+        settled = part if settled is None else settled.unionByName(part)
+    return LoadResult(results, store, load_ids, Warehouse(dims, fact_final, log, settled))
 
 
 def _count_active_customers(spark: SparkSession, results: list[DayResult],

@@ -168,14 +168,15 @@ def run_daily_load(spark: SparkSession, warehouse_dir: str, **options):
     one run: within a session the result for a folder is reused.
     """
     cache_key = (id(spark), warehouse_dir, tuple(sorted(options.items())))
-    if cache_key in _LOADS:
-        return _LOADS[cache_key]
+    cached = _LOADS.get(cache_key)
+    if cached is not None and cached[0] is spark:
+        return cached[1]
     t = _tables(spark, warehouse_dir)
     feeds = {name: t[name] for name in FEED_TABLES}
     start = Warehouse(_dims(t), t[FACT], t[LOG])
     store = SnapshotStore(spark, new_run_dir(spark, "daily-load"))
     result = daily_load(spark, feeds, start, store, **options)
-    _LOADS[cache_key] = result
+    _LOADS[cache_key] = (spark, result)
     return result
 
 

@@ -177,3 +177,25 @@ def test_golden_describe_and_unused_calendar(spark, first_load):
     assert {unused[d]["status"] for d in ("Cliente", "Produto", "Vendedor")} == {"OK"}
     dangling = QU.dangling_fact_keys(spark, tables).collect()
     assert {r["status"] for r in dangling} == {"OK"}
+
+
+def test_rerun_on_real_feeds_loads_nothing(spark, sf001):
+    from armazem.plans.loads import Warehouse
+    names = ("feed_cliente", "feed_produto", "feed_vendedor", "feed_fornecedor", "feed_vendas")
+    feeds = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in names}
+    dims = {e: spark.read.parquet(f"{sf001}/dim_{e}.parquet")
+            for e in ("cliente", "produto", "vendedor", "fornecedor")}
+    start = Warehouse(dims, spark.read.parquet(f"{sf001}/fato_vendas.parquet"),
+                      spark.read.parquet(f"{sf001}/etl_log.parquet"))
+    first = daily_load(spark, feeds, start, store(spark))
+    assert sum(d.facts_loaded for d in first.days) > 0
+    again = daily_load(spark, feeds, first.warehouse, store(spark))
+    assert [d.facts_loaded for d in again.days] == [0] * len(first.days)
+    for d in again.days:
+        for f in d.files:
+            assert f.received == f.rejected + f.present + f.unmatched + f.loaded
+    for name in dims:
+        key = lambda r: tuple(str(v) for v in r)
+        assert sorted(first.warehouse.dims[name].collect(), key=key) == \
+            sorted(again.warehouse.dims[name].collect(), key=key)
+    assert again.warehouse.fact.count() == first.warehouse.fact.count()
