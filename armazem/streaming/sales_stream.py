@@ -74,6 +74,7 @@ def fact_batch(spark: SparkSession, batch: DataFrame, given_fact: DataFrame,
     is recomputed from the written data after a restart.
     """
     state = {} if state is None else state
+    arrived = batch.count()  # bounds the batch side of the sale-ID anti join
     rows = stage(SALES_FEED, batch, staging_validation(SALES_FEED, batch))
     split = FA.split_matched(rows, dims)
     matched = split.where(F.col("matched")).select(
@@ -84,7 +85,7 @@ def fact_batch(spark: SparkSession, batch: DataFrame, given_fact: DataFrame,
     fact_now = given_fact.select(*FACT_COLUMNS)
     if appended is not None:
         fact_now = fact_now.unionByName(appended.select(*FACT_COLUMNS))
-    new = FA.new_sales(winners, fact_now)
+    new = FA.new_sales(winners, fact_now, arrived)
     # One job for both counts: unmatched rows, and the new sales' count and ID range.
     stats = (split.agg(F.count_if(~F.col("matched")).alias("unmatched"))
              .crossJoin(new.agg(F.count(F.lit(1)).alias("n"), F.min("cod_venda").alias("lo"),
