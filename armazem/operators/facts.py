@@ -45,16 +45,25 @@ def new_sales(sales: DataFrame, fact: DataFrame, sales_count: int | None = None,
     return sales.join(fact_ids, "cod_venda", "left_anti")
 
 
-def with_current_keys(sales: DataFrame, dims: dict[str, DataFrame], how: str = "inner"
-                      ) -> DataFrame:
+def with_current_keys(sales: DataFrame, dims: dict[str, DataFrame], how: str = "inner",
+                      sales_count: int | None = None,
+                      broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Add the surrogate key of each business key's open version.
 
     ``dims`` maps entity name to dimension. ``how='left'`` keeps unmatched
-    sales with NULL keys (for the unmatched report).
+    sales with NULL keys (for the unmatched report). When the sales are known to
+    be few (``sales_count``), each dimension is first narrowed to the open
+    versions of the keys the sales use, by a map-side probe against the
+    broadcast keys, so a large dimension is scanned but never shuffled.
     """
     out = sales
+    small = sales_count is not None and sales_count <= broadcast_rows
     for e in FACT_ENTITIES:
-        out = out.join(current_versions(dims[e.name], e), e.business_key, how)
+        current = current_versions(dims[e.name], e)
+        if small:
+            keys = F.broadcast(sales.select(e.business_key).distinct())
+            current = current.join(keys, e.business_key, "left_semi")
+        out = out.join(current, e.business_key, how)
     return out
 
 
@@ -73,9 +82,10 @@ def unmatched_flags(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out.where(F.col("sem_cliente") | F.col("sem_produto") | F.col("sem_vendedor"))
 
 
-def split_matched(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def split_matched(sales: DataFrame, dims: dict[str, DataFrame],
+                  sales_count: int | None = None) -> DataFrame:
     """Sales with current surrogate keys (NULL where unmatched) and a ``matched`` flag."""
-    keyed = with_current_keys(sales, dims, "left")
+    keyed = with_current_keys(sales, dims, "left", sales_count)
     matched = F.col("cliente_sk").isNotNull() & F.col("produto_sk").isNotNull() \
         & F.col("vendedor_sk").isNotNull()
     return keyed.withColumn("matched", matched)

@@ -50,8 +50,13 @@ def classify(entity: Entity, records: DataFrame, dim: DataFrame,
     open_versions = dim.where(F.col("ativo")).select(
         F.col(bk), F.col(entity.surrogate_key).alias("_open_sk"),
         F.col("dt_inicio").alias("_open_start"), F.col("hash_attr").alias("_open_hash"))
-    side = F.broadcast(records) if broadcast else records
-    joined = open_versions.join(side, bk, "right")
+    if broadcast:
+        # Only the open versions of staged keys: a map-side probe of the dimension
+        # against the broadcast batch keys, so the dimension is never shuffled.
+        touched = open_versions.join(F.broadcast(records.select(bk)), bk, "left_semi")
+        joined = records.join(touched, bk, "left")
+    else:
+        joined = records.join(open_versions, bk, "left")
     differs = ~F.col("hash_attr").eqNullSafe(F.col("_open_hash"))
     action = F.when(F.col("_open_sk").isNull(), F.lit(NEW))
     if as_of is not None:

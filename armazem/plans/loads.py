@@ -196,7 +196,7 @@ def _sales_load(spark: SparkSession, staged: StagedFeed, source_file: str | None
     else:
         rows = rows.withColumn("_settled", F.lit(None).cast("boolean"))
     new = FA.new_sales(rows, fact, n)
-    split = FA.split_matched(new, dims).withColumn(
+    split = FA.split_matched(new, dims, n).withColumn(
         "matched", F.col("matched") & F.col("_settled").isNull())
     fresh_unmatched = ~F.col("matched") & F.col("_settled").isNull()
     stats = split.agg(

@@ -76,7 +76,7 @@ def fact_batch(spark: SparkSession, batch: DataFrame, given_fact: DataFrame,
     state = {} if state is None else state
     arrived = batch.count()  # bounds the batch side of the sale-ID anti join
     rows = stage(SALES_FEED, batch, staging_validation(SALES_FEED, batch))
-    split = FA.split_matched(rows, dims)
+    split = FA.split_matched(rows, dims, arrived)
     matched = split.where(F.col("matched")).select(
         "cod_venda", "cliente_sk", "produto_sk", "vendedor_sk", "dt_venda", "qtde",
         "valor_unitario", "dt_carga")
