@@ -47,3 +47,34 @@ def test_key_audits_reduce_the_fact_to_distinct_keys(spark, sf001):
     plan = plan_text(Q.dangling_fact_keys(spark, sf001))
     assert len(scans(plan, "fato_vendas")) == 1
     assert "HashAggregate(keys=[dimensao" in plan
+
+
+def test_merge_and_keying_probe_dimensions_without_shuffling_them(spark, sf001):
+    import tempfile
+
+    from armazem.model import CUSTOMER
+    from armazem.operators import facts as FA
+    from armazem.operators.scd2 import merge_batch
+    from armazem.plans.loads import StagedFeed
+    from armazem.sources.store import SnapshotStore
+
+    feed = spark.read.parquet(f"{sf001}/feed_cliente.parquet")
+    dim = spark.read.parquet(f"{sf001}/dim_cliente.parquet")
+    staged = StagedFeed(spark, SnapshotStore(spark, tempfile.mkdtemp(prefix="plan-")),
+                        CUSTOMER.feed, feed, CUSTOMER)
+    batch = staged.batches[1]
+    records = staged.batch(batch.source_file).select(
+        CUSTOMER.business_key, *CUSTOMER.tracked, "hash_attr")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_batch(CUSTOMER, dim, records, batch.day, staged.count(batch.source_file))
+        plan = plan_text(merged)
+        assert "LeftSemi, BuildRight" in plan and "LeftOuter, BuildRight" in plan
+        sales = spark.read.parquet(f"{sf001}/feed_vendas.parquet").where("qtde > 1")
+        dims = {name: spark.read.parquet(f"{sf001}/dim_{name}.parquet")
+                for name in ("cliente", "produto", "vendedor")}
+        keyed = FA.split_matched(sales.drop("dt_carga", "source_file"), dims, 10)
+        assert plan_text(keyed).count("LeftSemi, BuildRight") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
