@@ -31,7 +31,7 @@ from armazem.operators import runlog as L
 from armazem.operators.keys import max_key
 from armazem.operators.scd2 import BROADCAST_ROWS, merge_batch
 from armazem.operators.validation import conform, stage, staged_records, staging_validation
-from armazem.sources.store import SnapshotStore
+from armazem.sources.store import FAST_COMMIT, SnapshotStore
 from armazem.sources.tables import literal_frame
 
 PACKAGE = "CARGA_DW_DIARIA"
@@ -65,7 +65,11 @@ class StagedFeed:
                  entity: Entity | None = None, quarantine: bool = False):
         self.table = table
         feed = conform(feed, FEED_SCHEMAS[table])
-        self.rejections = staging_validation(table, feed)
+        # Rejections are written once (they are few) and read back by staging,
+        # the per-file counts and the quarantine.
+        rejections_path = store.new_path(f"rejections_{table}")
+        staging_validation(table, feed).write.options(**FAST_COMMIT).parquet(rejections_path)
+        self.rejections = spark.read.parquet(rejections_path)
         staged = stage(table, feed, self.rejections)
         if entity is not None:
             staged = staged_records(entity, staged)
