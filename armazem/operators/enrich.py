@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from armazem.functions.calendar import calendar_dimension
 from armazem.functions.expressions import key_to_date
 from armazem.model import CALENDAR_END, CALENDAR_START, CUT, SUM_MONEY
-from armazem.operators.quantiles import exact_cuts
+from armazem.operators.quantiles import (
+    DEFAULT_EXACT_LIMIT, exact_cuts, rounded_cut, small_exact_quantiles,
+)
 from armazem.sources.tables import literal_frame
 
 # Label texts, as the reports print them.
@@ -168,13 +170,33 @@ def customer_totals(sales: DataFrame) -> DataFrame:
 
 
 def compute_cuts(sales: DataFrame, **options) -> Cuts:
-    """All seven cut points over analysable ``sales`` (exact, four places)."""
-    tickets = sales.select(unit_ticket_of(F.col("vl_total"), F.col("qtde")).alias("t"))
+    """All seven cut points over analysable ``sales`` (exact, four places).
+
+    One aggregate counts the four series (line totals, tickets, sellers and
+    customers with sales); the two series over sales rows are then ranked in one
+    pass when small enough, and each per-entity series in its own.
+    """
+    ticket = unit_ticket_of(F.col("vl_total"), F.col("qtde"))
+    counts = sales.agg(
+        F.count("vl_total").alias("band"), F.count(ticket).alias("ticket"),
+        F.count_distinct("vendedor_sk").alias("seller"),
+        F.count_distinct("cliente_sk").alias("tier")).first()
+    limit = options.get("exact_limit", DEFAULT_EXACT_LIMIT)
+    rows = sales.select("vl_total", ticket.alias("t"))
+    if max(counts["band"], counts["ticket"]) <= limit:
+        both = small_exact_quantiles(rows, {"vl_total": BAND_PROBS, "t": TICKET_PROBS})
+        band = [rounded_cut(v) for v in both["vl_total"]]
+        tick = [rounded_cut(v) for v in both["t"]]
+    else:
+        band = exact_cuts(rows, "vl_total", BAND_PROBS, n=counts["band"], **options)
+        tick = exact_cuts(rows, "t", TICKET_PROBS, n=counts["ticket"], **options)
     return Cuts(
-        band=exact_cuts(sales, "vl_total", BAND_PROBS, **options),
-        seller=exact_cuts(seller_totals(sales), "total_vendas_vendedor", SELLER_PROBS, **options),
-        ticket=exact_cuts(tickets, "t", TICKET_PROBS, **options),
-        tier=exact_cuts(customer_totals(sales), "total_vendas_cliente", TIER_PROBS, **options),
+        band=band,
+        seller=exact_cuts(seller_totals(sales), "total_vendas_vendedor", SELLER_PROBS,
+                          n=counts["seller"], **options),
+        ticket=tick,
+        tier=exact_cuts(customer_totals(sales), "total_vendas_cliente", TIER_PROBS,
+                        n=counts["tier"], **options),
     )
 
 

@@ -76,14 +76,17 @@ def _rank_in_small_set(values: DataFrame, rank: int) -> float:
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], *,
                     exact_limit: int = DEFAULT_EXACT_LIMIT,
-                    accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
+                    accuracy: int = DEFAULT_ACCURACY, n: int | None = None
+                    ) -> list[float | None]:
     """Exact interpolated quantiles of ``column`` at each of ``probs``.
 
     NULLs are ignored; an empty input gives ``None`` for every quantile.
-    Values are compared as doubles.
+    Values are compared as doubles. ``n``, the count of non-NULL values, may be
+    passed when already known.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    if n is None:
+        n = values.count()
     if n == 0:
         return [None for _ in probs]
     if n <= exact_limit:
@@ -110,6 +113,20 @@ def exact_cuts(df: DataFrame, column: str, probs: Sequence[float], **options):
     return [rounded_cut(v) for v in exact_quantiles(df, column, probs, **options)]
 
 
+def small_exact_quantiles(df: DataFrame, series: dict[str, Sequence[float]]
+                          ) -> dict[str, list[float | None]]:
+    """Exact quantiles of several columns of one frame in a single aggregate.
+
+    Only for columns known to hold at most ``DEFAULT_EXACT_LIMIT`` values each
+    (Spark's ``percentile`` keeps every distinct value of a column).
+    """
+    aggs = [F.percentile(F.col(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
+            .alias(c) for c, probs in series.items()]
+    row = df.agg(*aggs).first()
+    return {c: ([None] * len(probs) if row[c] is None else [float(x) for x in row[c]])
+            for c, probs in series.items()}
+
+
 def lower_rank_quantiles(df: DataFrame, column: str, probs: Sequence[float],
                          relative_error: float = 0.001) -> list[float | None]:
     """Approximate quantiles with rank error at most ``relative_error * n``.
