@@ -47,20 +47,25 @@ def new_sales(sales: DataFrame, fact: DataFrame, sales_count: int | None = None,
 
 def with_current_keys(sales: DataFrame, dims: dict[str, DataFrame], how: str = "inner",
                       sales_count: int | None = None,
-                      broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int = BROADCAST_ROWS,
+                      dimension_rows: dict[str, int] | None = None) -> DataFrame:
     """Add the surrogate key of each business key's open version.
 
     ``dims`` maps entity name to dimension. ``how='left'`` keeps unmatched
     sales with NULL keys (for the unmatched report). When the sales are known to
     be few (``sales_count``), each dimension is first narrowed to the open
     versions of the keys the sales use, by a map-side probe against the
-    broadcast keys, so a large dimension is scanned but never shuffled.
+    broadcast keys, so a large dimension is scanned but never shuffled. A
+    dimension known to be small (``dimension_rows``) is broadcast instead.
     """
     out = sales
     small = sales_count is not None and sales_count <= broadcast_rows
     for e in FACT_ENTITIES:
         current = current_versions(dims[e.name], e)
-        if small:
+        rows = (dimension_rows or {}).get(e.name)
+        if rows is not None and rows <= broadcast_rows:
+            current = F.broadcast(current)
+        elif small:
             keys = F.broadcast(sales.select(e.business_key).distinct())
             current = current.join(keys, e.business_key, "left_semi")
         out = out.join(current, e.business_key, how)
@@ -83,9 +88,11 @@ def unmatched_flags(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def split_matched(sales: DataFrame, dims: dict[str, DataFrame],
-                  sales_count: int | None = None) -> DataFrame:
+                  sales_count: int | None = None,
+                  dimension_rows: dict[str, int] | None = None) -> DataFrame:
     """Sales with current surrogate keys (NULL where unmatched) and a ``matched`` flag."""
-    keyed = with_current_keys(sales, dims, "left", sales_count)
+    keyed = with_current_keys(sales, dims, "left", sales_count,
+                              dimension_rows=dimension_rows)
     matched = F.col("cliente_sk").isNotNull() & F.col("produto_sk").isNotNull() \
         & F.col("vendedor_sk").isNotNull()
     return keyed.withColumn("matched", matched)

@@ -40,7 +40,8 @@ def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
 
 
 def classify(entity: Entity, records: DataFrame, dim: DataFrame,
-             as_of: dt.date | None = None, broadcast: bool = False) -> DataFrame:
+             as_of: dt.date | None = None, broadcast: bool = False,
+             small_dimension: bool = False) -> DataFrame:
     """Each staged record with the open version of its key and its action.
 
     ``records`` holds one row per key with the tracked columns and
@@ -50,7 +51,10 @@ def classify(entity: Entity, records: DataFrame, dim: DataFrame,
     open_versions = dim.where(F.col("ativo")).select(
         F.col(bk), F.col(entity.surrogate_key).alias("_open_sk"),
         F.col("dt_inicio").alias("_open_start"), F.col("hash_attr").alias("_open_hash"))
-    if broadcast:
+    if small_dimension:
+        # A dimension of checked small size is itself broadcast.
+        joined = records.join(F.broadcast(open_versions), bk, "left")
+    elif broadcast:
         # Only the open versions of staged keys: a map-side probe of the dimension
         # against the broadcast batch keys, so the dimension is never shuffled.
         touched = open_versions.join(F.broadcast(records.select(bk)), bk, "left_semi")
@@ -68,17 +72,20 @@ def classify(entity: Entity, records: DataFrame, dim: DataFrame,
 
 
 def merge_batch(entity: Entity, dim: DataFrame, records: DataFrame, as_of: dt.date,
-                records_count: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                records_count: int, broadcast_rows: int = BROADCAST_ROWS,
+                dimension_rows: int | None = None) -> DataFrame:
     """Apply one batch; return the whole new dimension.
 
     ``records`` has one row per business key (tracked columns + hash_attr);
     ``records_count`` is its size, used to choose the join and the key
-    assignment. New surrogate keys continue after the largest key of ``dim``;
+    assignment; ``dimension_rows`` (an upper bound of the dimension's size, if
+    known) lets a small dimension be broadcast instead of probed. New surrogate keys continue after the largest key of ``dim``;
     for batches up to ``SINGLE_TASK_ROWS`` the whole merge stays one lazy plan.
     """
     bk, sk = entity.business_key, entity.surrogate_key
     small = records_count <= broadcast_rows
-    acted = classify(entity, records, dim, as_of, broadcast=small)
+    small_dim = dimension_rows is not None and dimension_rows <= broadcast_rows
+    acted = classify(entity, records, dim, as_of, broadcast=small, small_dimension=small_dim)
     touching = acted.where(F.col("acao").isin(CHANGED, IN_PLACE))
     # Changes to existing open versions: close them, or rewrite them in place.
     change_cols = [F.col(bk), F.col("acao").alias("_acao")] + \

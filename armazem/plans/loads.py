@@ -114,13 +114,16 @@ def history_load(spark: SparkSession, entity: Entity, feed: DataFrame, dim: Data
     """
     staged = StagedFeed(spark, store, entity.feed, feed, entity)
     current = dim.select(*entity.dimension_columns)
+    # An upper bound of the dimension's size: each batch adds at most its rows.
+    bound = current.count()
     for b in staged.batches:
         n = staged.count(b.source_file)
         if n == 0:
             continue
         records = staged.batch(b.source_file).select(
             entity.business_key, *entity.tracked, "hash_attr")
-        merged = merge_batch(entity, current, records, b.day, n, broadcast_rows)
+        merged = merge_batch(entity, current, records, b.day, n, broadcast_rows, bound)
+        bound += n
         path = store.write_snapshot(entity.dimension, merged, f"{b.day:%Y%m%d}")
         store.commit([(entity.dimension, path, None)], label=str(b.source_file))
         current = spark.read.parquet(path)
@@ -175,7 +178,8 @@ class LoadResult:
 
 def _sales_load(spark: SparkSession, staged: StagedFeed, source_file: str | None,
                 dims: dict[str, DataFrame], fact: DataFrame, max_fact_id: int,
-                store: SnapshotStore, day: dt.date, settled: DataFrame | None = None
+                store: SnapshotStore, day: dt.date, settled: DataFrame | None = None,
+                dimension_rows: dict[str, int] | None = None
                 ) -> tuple[FileReconciliation, str | None, int, str | None]:
     """Load one sales file; returns its reconciliation, load id, new max id, unmatched path.
 
@@ -200,7 +204,7 @@ def _sales_load(spark: SparkSession, staged: StagedFeed, source_file: str | None
     else:
         rows = rows.withColumn("_settled", F.lit(None).cast("boolean"))
     new = FA.new_sales(rows, fact, n)
-    split = FA.split_matched(new, dims, n).withColumn(
+    split = FA.split_matched(new, dims, n, dimension_rows).withColumn(
         "matched", F.col("matched") & F.col("_settled").isNull())
     fresh_unmatched = ~F.col("matched") & F.col("_settled").isNull()
     stats = split.agg(
@@ -264,6 +268,8 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
     log_schema = log.schema
     next_logid = max_key(log, "logid") + 1
     dim_schemas = {e.name: dims[e.name].schema for e in ENTITIES}
+    # Upper bounds of the dimension sizes (each merge adds at most its batch).
+    bounds = {e.name: dims[e.name].count() for e in ENTITIES}
     current_paths: dict[str, str] = {}
     customer_paths: dict[dt.date, str | None] = {}
     load_ids: list[str] = []
@@ -299,7 +305,9 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
                         continue
                     records = s.batch(b.source_file).select(
                         e.business_key, *e.tracked, "hash_attr")
-                    day_dims[e.name] = merge_batch(e, day_dims[e.name], records, day, n)
+                    day_dims[e.name] = merge_batch(e, day_dims[e.name], records, day, n,
+                                                   dimension_rows=bounds[e.name])
+                    bounds[e.name] += n
                     changed = True
                 if changed:
                     writes[e.name] = pool.submit(store.write_snapshot, e.dimension,
@@ -320,7 +328,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             for b in (b for b in sales.batches if b.day == day):
                 rec, load_id, day_max, unmatched_path = _sales_load(
                     spark, sales, b.source_file, day_dims, fact_now, day_max, store, day,
-                    start.unmatched)
+                    start.unmatched, bounds)
                 result.files.append(rec)
                 result.facts_loaded += rec.loaded
                 if load_id:
