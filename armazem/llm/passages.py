@@ -8,20 +8,23 @@ every 18 bytes. Only runs whose name occurs in two places go on. Their text is
 sorted suffix by suffix (:mod:`armazem.llm.suffixes`), equal strings meet, and
 the smallest document among them is the one that keeps the passage.
 
-Texts travel in packs of a few megabytes, written once to shared storage. A
-pack sends a repeated name or suffix once, however many of its documents hold
-it, so a passage that a third of all documents share costs one row per pack.
+Texts travel in packs of a few megabytes, written once to shared storage, so that
+work lost with an executor is redone on the same packs. A pack sends a repeated name or suffix once, however many of its documents hold it, so a
+passage that a third of all documents share costs one row per pack. Exact
+copies of a text never reach the sort: all of their passages are repeats.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm.suffixes import as_words, deep_shallow_sort
@@ -47,7 +50,7 @@ def window_names(data: np.ndarray) -> np.ndarray:
             width, factor = width * 2, factor * factor % 2**64
         hashes ^= hashes >> np.uint64(32)
         hashes *= _ODD
-        hashes ^= hashes >> np.uint64(29)
+        hashes >>= np.uint64(8)  # seven bytes tell names apart and are cheaper to shuffle
         width = 1
         while width * 2 <= SPAN:
             hashes = np.minimum(hashes[:-width], hashes[width:])
@@ -93,9 +96,16 @@ class Pack:
         return (sums[stops] - sums[self.starts]) * powers[len(self.data) - self.starts]
 
     @classmethod
-    def read(cls, row: dict) -> "Pack":
+    def read(cls, row: dict, copies: np.ndarray) -> "Pack":
+        """The pack of a row, without runs of the documents at the places ``copies``."""
         data = np.frombuffer(zstandard.decompress(row["data"]), np.uint8)
-        return cls(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["lengths"], np.int64), data)
+        pack = cls(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["lengths"], np.int64), data)
+        first = np.ones(len(pack.ids), bool)
+        first[copies] = False
+        own = first[pack.owners]
+        pack.starts, pack.windows, pack.names, pack.owners = (
+            x[own] for x in (pack.starts, pack.windows, pack.names, pack.owners))
+        return pack
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,21 +121,38 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PACK_BYTES)) - 1)
             last = min(last, len(ids))
             start, stop = int(offsets[first]), int(offsets[last])
-            blob = zstandard.compress(memoryview(data)[start:stop] if data is not None else b"", 3)
+            blob = zstandard.compress(memoryview(data)[start:stop] if data is not None else b"", 6)
             yield pa.RecordBatch.from_pydict({
                 "pack": [pack], "ids": [ids[first:last].tobytes()],
                 "lengths": [np.diff(offsets[first:last + 1]).tobytes()], "data": [blob]})
             pack, first = pack + 1, last
 
 
-def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each name once per pack; ``more`` tells that several documents of the pack hold it."""
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of every text, with its place."""
     for batch in batches:
         for row in batch.to_pylist():
-            pack = Pack.read(row)
-            names, several = _held(pack)
+            data = memoryview(zstandard.decompress(row["data"]))
+            lengths = np.frombuffer(row["lengths"], np.int64)
+            ends = np.cumsum(lengths)
+            digests = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(ends - lengths, ends)]
             yield pa.RecordBatch.from_pydict({
-                "name": names.view(np.int64), "pack": np.full(len(names), row["pack"]), "more": several})
+                "digest": digests, "doc_id": np.frombuffer(row["ids"], np.int64),
+                "pack": np.full(len(digests), row["pack"]), "copy": np.arange(len(digests))})
+
+
+def _names(packs: pa.Table, copies: pa.Table) -> pa.Table:
+    """Each name once per pack; ``more`` tells that several documents of the pack hold it."""
+    parts = []
+    for row in packs.to_pylist():
+        names, several = _held(Pack.read(row, copies["copy"].to_numpy()))
+        parts.append(pa.table({
+            "name": names.view(np.int64), "pack": np.full(len(names), row["pack"]), "more": several}))
+    return pa.concat_tables(parts) if parts else _nothing({"name": pa.int64(), "pack": pa.int64(), "more": pa.bool_()})
+
+
+def _nothing(columns: dict[str, pa.DataType]) -> pa.Table:
+    return pa.table({name: pa.array([], kind) for name, kind in columns.items()})
 
 
 def _held(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
@@ -160,11 +187,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suffixes(packs: pa.Table, names: pa.Table) -> pa.Table:
-    """The text of each distinct run of a pack whose name is shared, with its documents' range."""
+    """The text of each distinct run of a pack whose name is shared, with the first of its documents."""
     parts = []
+    copies, names = _split(names)
     wanted = np.sort(names["name"].to_numpy().view(np.uint64))
     for row in packs.to_pylist() if len(wanted) else ():
-        pack = Pack.read(row)
+        pack = Pack.read(row, copies)
         at = np.minimum(np.searchsorted(wanted, pack.names), len(wanted) - 1)
         runs = np.flatnonzero(wanted[at] == pack.names)
         marks, ids = pack.marks()[runs], pack.ids[pack.owners[runs]]
@@ -176,12 +204,16 @@ def _suffixes(packs: pa.Table, names: pa.Table) -> pa.Table:
         text = pack.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
         parts.append(pa.table({
             "name": pack.names[first].view(np.int64), "pack": np.full(len(first), row["pack"]), "run": first,
-            "low": np.minimum.reduceat(ids[order], heads), "high": np.maximum.reduceat(ids[order], heads),
+            "low": np.minimum.reduceat(ids[order], heads),
             "text": pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())}))
-    return pa.concat_tables(parts) if parts else pa.table({k: pa.array([], t) for k, t in _SUFFIX_TYPES.items()})
+    return pa.concat_tables(parts) if parts else _nothing({
+        "name": pa.int64(), "pack": pa.int64(), "run": pa.int64(), "low": pa.int64(), "text": pa.binary()})
 
 
-_SUFFIX_TYPES = {"name": pa.int64(), "pack": pa.int64(), "run": pa.int64(), "low": pa.int64(), "high": pa.int64(), "text": pa.binary()}
+def _split(table: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """The places of copies in a pack, and the other rows sent to it."""
+    is_copy = table["copy"].is_valid()
+    return np.array(table["copy"].filter(is_copy).to_pylist(), np.int64), table.filter(pc.invert(is_copy))
 
 
 def _rows(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,8 +239,7 @@ def _lowest(words: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _first_holders(table: pa.Table) -> pa.RecordBatch:
     """For suffixes of whole names: the smallest document that holds each of their windows.
 
-    Returned are stretches of windows of a pack's run (``skip``, ``count``) whose
-    first holder comes before at least one of the pack's documents with that run.
+    Returned are stretches (``skip``, ``count``) of the windows of each pack's runs.
     """
     rows, sizes = _rows(table["text"], MIN_BYTES + SPAN)
     rows[:, -1] = sizes  # strings of different length are different
@@ -241,12 +272,9 @@ def _first_holders(table: pa.Table) -> pa.RecordBatch:
     # back to every pack that sent the run
     sent = np.repeat(np.arange(len(group)), per_run[group])
     part = first[group[sent]] + np.arange(len(sent)) - np.repeat(np.cumsum(per_run[group]) - per_run[group], per_run[group])
-    holder = holders[heads[part]]
-    told = holder < table["high"].to_numpy()[sent]
-    sent, part = sent[told], part[told]
     return pa.RecordBatch.from_pydict({
         "pack": table["pack"].to_numpy()[sent], "run": table["run"].to_numpy()[sent],
-        "skip": heads[part] - base[owner[heads[part]]], "count": length[part], "holder": holder[told]})
+        "skip": heads[part] - base[owner[heads[part]]], "count": length[part], "holder": holders[heads[part]]})
 
 
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,23 +297,27 @@ def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _cut(packs: pa.Table, repeats: pa.Table) -> pa.Table:
     """Remove from each document the windows that an earlier one holds."""
     ids, texts, spans = [], [], []
+    copies, repeats = _split(repeats)
     for row in packs.to_pylist():
-        pack = Pack.read(row)
+        pack = Pack.read(row, copies)
         gone = np.zeros(len(pack.data) + 1, np.int32)
         if len(repeats):
             run, skip, count, holder = (repeats[k].to_numpy() for k in ("run", "skip", "count", "holder"))
             marks = pack.marks()
             order = np.argsort(marks)
             left = np.searchsorted(marks, marks[run], "left", order)
-            copies = np.searchsorted(marks, marks[run], "right", order) - left
-            told = np.repeat(np.arange(len(run)), copies)
-            runs = order[left[told] + np.arange(len(told)) - np.repeat(np.cumsum(copies) - copies, copies)]
+            equal = np.searchsorted(marks, marks[run], "right", order) - left
+            told = np.repeat(np.arange(len(run)), equal)
+            runs = order[left[told] + np.arange(len(told)) - np.repeat(np.cumsum(equal) - equal, equal)]
             later = holder[told] < pack.ids[pack.owners[runs]]
             starts = pack.starts[runs[later]] + skip[told[later]]
             np.add.at(gone, starts, 1)
             np.add.at(gone, starts + count[told[later]] + MIN_BYTES - 1, -1)
-        covered = np.cumsum(gone[:-1]) > 0
         begins = pack.ends - pack.lengths
+        whole = copies[pack.lengths[copies] >= MIN_BYTES]
+        np.add.at(gone, begins[whole], 1)
+        np.add.at(gone, pack.ends[whole], -1)
+        covered = np.cumsum(gone[:-1]) > 0
         for i, (begin, end) in enumerate(zip(begins.tolist(), pack.ends.tolist())):
             inside = covered[begin:end]
             edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
@@ -298,7 +330,7 @@ def _cut(packs: pa.Table, repeats: pa.Table) -> pa.Table:
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each document without the 50-byte strings that a document with a smaller id holds.
 
     Returns ``doc_id``, the remaining bytes ``kept`` and the removed ``spans``
@@ -307,16 +339,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     take passages from each other; rows without one come after all others.
     Other columns are ignored; an empty table gives an empty result.
     """
-    folder = new_run_dir(spark, "passages")
+    folder = new_run_dir(docs.sparkSession, "passages")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-     .mapInArrow(_packed, "pack long, ids binary, lengths binary, data binary")
-     .write.parquet(folder))
-    packs = spark.read.parquet(folder)
-    shared = (packs.mapInArrow(_names, "name long, pack long, more boolean")
+     .mapInArrow(_packed, "pack long, ids binary, lengths binary, data binary").write.parquet(folder))
+    packs = docs.sparkSession.read.parquet(folder)
+    texts = packs.mapInArrow(_digests, "digest binary, doc_id long, pack long, copy long")
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = texts.join(firsts, "digest").where("doc_id > first").select("pack", "copy")
+    by_pack = packs.groupBy("pack")
+    shared = (by_pack.cogroup(copies.groupBy("pack")).applyInArrow(_names, "name long, pack long, more boolean")
               .repartition("name").mapInArrow(_shared, "pack long, name long"))
-    suffixes = packs.groupBy("pack").cogroup(shared.groupBy("pack")).applyInArrow(
-        _suffixes, "name long, pack long, run long, low long, high long, text binary")
+    suffixes = by_pack.cogroup(shared.unionByName(copies, allowMissingColumns=True).groupBy("pack")).applyInArrow(
+        _suffixes, "name long, pack long, run long, low long, text binary")
     repeats = (suffixes.repartition("name").sortWithinPartitions("name")
                .mapInArrow(_sorted_suffixes, "pack long, run long, skip long, count long, holder long"))
-    return packs.groupBy("pack").cogroup(repeats.groupBy("pack")).applyInArrow(
+    return by_pack.cogroup(repeats.unionByName(copies, allowMissingColumns=True).groupBy("pack")).applyInArrow(
         _cut, "doc_id long, kept binary, spans array<struct<start: long, stop: long>>")

@@ -16,6 +16,6 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes left of each document without the passages that earlier documents hold."""
     docs = read_table(spark, sf_dir, "documents")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
-    return passages.remove_repeated_passages(spark, docs).select(
+    return passages.remove_repeated_passages(docs).select(
         "doc_id", (F.length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")

@@ -45,16 +45,16 @@ def test_matches_brute_force(spark, monkeypatch):
     rows = sample_rows()
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = sorted((r.doc_id, sum(s.stop - s.start for s in r.spans), len(r.spans), bytes(r.kept))
-                   for r in passages.remove_repeated_passages(spark, frame).collect())
+                   for r in passages.remove_repeated_passages(frame).collect())
     assert found == brute(rows)
 
 
 def test_rows_without_ids_repeated_ids_and_empty_tables(spark):
     text = "some words that go on for rather more than fifty bytes in all"
     frame = spark.createDataFrame([(None, text), (7, text), (7, text), (None, None)], "doc_id long, text string")
-    found = [(r.doc_id, len(r.kept)) for r in passages.remove_repeated_passages(spark, frame).collect()]
+    found = [(r.doc_id, len(r.kept)) for r in passages.remove_repeated_passages(frame).collect()]
     assert sorted(found, key=str) == [(7, len(text)), (7, len(text)), (None, 0), (None, 0)]
-    assert passages.remove_repeated_passages(spark, frame.limit(0)).count() == 0
+    assert passages.remove_repeated_passages(frame.limit(0)).count() == 0
 
 
 def test_deep_shallow_sort_orders_long_common_prefixes():
