@@ -33,7 +33,7 @@ from armazem.session import new_run_dir
 MIN_BYTES = 50
 GRAM = 16
 SPAN = MIN_BYTES - GRAM + 1  # hashes in a window, and the most windows in a run
-PACK_BYTES = 4 << 20
+PACK_BYTES = 6 << 20
 BLOCK = 1 << 17  # bytes hashed at once, so that the arrays stay in the processor's cache
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -67,22 +67,24 @@ class Pack:
         self.ids, self.lengths, self.data = ids, lengths, data
         self.ends = np.cumsum(lengths)
         names = window_names(data)
-        owner = np.repeat(np.arange(len(ids)), lengths)[:len(names)]
-        inside = np.arange(len(names)) + MIN_BYTES <= self.ends[owner]
         fresh = np.ones(len(names), bool)
-        fresh[1:] = (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])
+        fresh[1:] = names[1:] != names[:-1]
+        begins = self.ends - lengths
+        fresh[begins[begins < len(names)]] = True
         starts = np.flatnonzero(fresh)
+        owners = np.searchsorted(self.ends, starts, "right")
         # a run ends where the next begins, or where windows would leave the document
-        stops = np.minimum(np.append(starts[1:], len(names)), self.ends[owner[starts]] - MIN_BYTES + 1)
-        kept = inside[starts]
-        starts, stops = starts[kept], stops[kept]
+        stops = np.minimum(np.append(starts[1:], len(names)), self.ends[owners] - MIN_BYTES + 1)
+        inside = stops > starts
+        starts, stops, owners = starts[inside], stops[inside], owners[inside]
         pieces = -(-(stops - starts) // SPAN)  # periodic text: cut long runs
         if len(pieces) and pieces.max() > 1:
             nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            owners = np.repeat(owners, pieces)
             stops = np.minimum(np.repeat(stops, pieces), np.repeat(starts, pieces) + (nth + 1) * SPAN)
             starts = np.repeat(starts, pieces) + nth * SPAN
         self.starts, self.windows = starts, stops - starts
-        self.names, self.owners = names[starts], owner[starts]
+        self.names, self.owners = names[starts], owners
 
     def marks(self) -> np.ndarray:
         """A fingerprint of each run's text: equal runs of the pack have equal marks."""
@@ -187,7 +189,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suffixes(packs: pa.Table, names: pa.Table) -> pa.Table:
-    """The text of each distinct run of a pack whose name is shared, with the first of its documents."""
+    """The text of each distinct run of a pack whose name is shared, with its first document and whether it has ``more``."""
     parts = []
     copies, names = _split(names)
     wanted = np.sort(names["name"].to_numpy().view(np.uint64))
@@ -205,9 +207,10 @@ def _suffixes(packs: pa.Table, names: pa.Table) -> pa.Table:
         parts.append(pa.table({
             "name": pack.names[first].view(np.int64), "pack": np.full(len(first), row["pack"]), "run": first,
             "low": np.minimum.reduceat(ids[order], heads),
+            "more": np.minimum.reduceat(ids[order], heads) < np.maximum.reduceat(ids[order], heads),
             "text": pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())}))
     return pa.concat_tables(parts) if parts else _nothing({
-        "name": pa.int64(), "pack": pa.int64(), "run": pa.int64(), "low": pa.int64(), "text": pa.binary()})
+        "name": pa.int64(), "pack": pa.int64(), "run": pa.int64(), "low": pa.int64(), "more": pa.bool_(), "text": pa.binary()})
 
 
 def _split(table: pa.Table) -> tuple[np.ndarray, pa.Table]:
@@ -239,7 +242,8 @@ def _lowest(words: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _first_holders(table: pa.Table) -> pa.RecordBatch:
     """For suffixes of whole names: the smallest document that holds each of their windows.
 
-    Returned are stretches (``skip``, ``count``) of the windows of each pack's runs.
+    Returned are stretches of windows of a pack's run (``skip``, ``count``), but
+    for those that the pack's only document with the run is the first to hold.
     """
     rows, sizes = _rows(table["text"], MIN_BYTES + SPAN)
     rows[:, -1] = sizes  # strings of different length are different
@@ -272,9 +276,12 @@ def _first_holders(table: pa.Table) -> pa.RecordBatch:
     # back to every pack that sent the run
     sent = np.repeat(np.arange(len(group)), per_run[group])
     part = first[group[sent]] + np.arange(len(sent)) - np.repeat(np.cumsum(per_run[group]) - per_run[group], per_run[group])
+    holder = holders[heads[part]]
+    told = (holder < low[sent]) | table["more"].to_numpy()[sent]
+    sent, part, holder = sent[told], part[told], holder[told]
     return pa.RecordBatch.from_pydict({
         "pack": table["pack"].to_numpy()[sent], "run": table["run"].to_numpy()[sent],
-        "skip": heads[part] - base[owner[heads[part]]], "count": length[part], "holder": holders[heads[part]]})
+        "skip": heads[part] - base[owner[heads[part]]], "count": length[part], "holder": holder})
 
 
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,7 +357,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (by_pack.cogroup(copies.groupBy("pack")).applyInArrow(_names, "name long, pack long, more boolean")
               .repartition("name").mapInArrow(_shared, "pack long, name long"))
     suffixes = by_pack.cogroup(shared.unionByName(copies, allowMissingColumns=True).groupBy("pack")).applyInArrow(
-        _suffixes, "name long, pack long, run long, low long, text binary")
+        _suffixes, "name long, pack long, run long, low long, more boolean, text binary")
     repeats = (suffixes.repartition("name").sortWithinPartitions("name")
                .mapInArrow(_sorted_suffixes, "pack long, run long, skip long, count long, holder long"))
     return by_pack.cogroup(repeats.unionByName(copies, allowMissingColumns=True).groupBy("pack")).applyInArrow(
