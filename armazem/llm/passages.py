@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm.suffixes import as_words, deep_shallow_sort
+from armazem.llm.words import ODD, whole_groups
 from armazem.session import new_run_dir
 
 MIN_BYTES = 50
@@ -36,7 +37,6 @@ SPAN = MIN_BYTES - GRAM + 1  # hashes in a window, and the most windows in a run
 PACK_BYTES = 6 << 20
 BLOCK = 1 << 17  # bytes hashed at once, so that the arrays stay in the processor's cache
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def window_names(data: np.ndarray) -> np.ndarray:
@@ -44,12 +44,12 @@ def window_names(data: np.ndarray) -> np.ndarray:
     parts = []
     for start in range(0, len(data) - MIN_BYTES + 1, BLOCK):
         hashes = data[start:start + BLOCK + MIN_BYTES - 1].astype(np.uint64) + np.uint64(1)
-        factor, width = int(_ODD), 1
+        factor, width = int(ODD), 1
         while width < GRAM:
             hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
             width, factor = width * 2, factor * factor % 2**64
         hashes ^= hashes >> np.uint64(32)
-        hashes *= _ODD
+        hashes *= ODD
         hashes >>= np.uint64(8)  # seven bytes tell names apart and are cheaper to shuffle
         width = 1
         while width * 2 <= SPAN:
@@ -88,7 +88,7 @@ class Pack:
 
     def marks(self) -> np.ndarray:
         """A fingerprint of each run's text: equal runs of the pack have equal marks."""
-        powers = np.full(len(self.data) + 1, _ODD, np.uint64)
+        powers = np.full(len(self.data) + 1, ODD, np.uint64)
         powers[0] = 1
         np.cumprod(powers, out=powers)
         sums = np.zeros(len(self.data) + 1, np.uint64)
@@ -285,20 +285,8 @@ def _first_holders(table: pa.Table) -> pa.RecordBatch:
 
 
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Feed a partition that is sorted by name to the suffix sort, cut between names."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        names = batch.column(0).to_numpy()
-        cuts = np.flatnonzero(names[1:] != names[:-1])
-        if not len(cuts) and not (waiting and len(names) and waiting[-1].column(0)[-1].as_py() != names[0]):
-            waiting.append(batch)
-            continue
-        cut = int(cuts[-1]) + 1 if len(cuts) else 0
-        waiting.append(batch.slice(0, cut))
-        yield _first_holders(pa.Table.from_batches(waiting))
-        waiting = [batch.slice(cut)]
-    if sum(map(len, waiting)):
-        yield _first_holders(pa.Table.from_batches(waiting))
+    for names in whole_groups(batches):
+        yield _first_holders(names)
 
 
 def _cut(packs: pa.Table, repeats: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm import passages
+from armazem.llm.near_duplicates import near_duplicates
 from armazem.sources.tables import read_table
 
 
@@ -19,3 +20,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(docs).select(
         "doc_id", (F.length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near-duplicates and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
