@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm import passages
+from armazem.llm.contamination import find_benchmark
 from armazem.llm.near_duplicates import near_duplicates
+from armazem.llm.shard_tree import shard_documents
+from armazem.llm.source_mix import mix_sources, word_count
 from armazem.sources.tables import read_table
 
 
@@ -25,3 +28,29 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near-duplicates and whether it is the one to keep."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of all sources to their target weights takes from each document."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", word_count("text").alias("words"))
+    return mix_sources(docs, F.col("words")).select(
+        F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target",
+        (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that repeat ten-word windows of the benchmark."""
+    found = find_benchmark(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of each document, and its shard once one more is added."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit(None).cast("string").alias("text"))
+    return shard_documents(docs).select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
