@@ -5,14 +5,19 @@ Every function takes ``(spark, sf_dir)`` and reads the whole ``documents`` table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm import passages
 from armazem.llm.contamination import find_benchmark
+from armazem.llm.language_model import score_texts
 from armazem.llm.near_duplicates import near_duplicates
+from armazem.llm.quality_rules import passes, rule_ledger
+from armazem.llm.rule_ensemble import score_quality
+from armazem.llm.secrets import find_secrets
 from armazem.llm.shard_tree import shard_documents
 from armazem.llm.source_mix import mix_sources, word_count
+from armazem.llm.toxicity import score_toxicity
 from armazem.sources.tables import read_table
 
 
@@ -54,3 +59,43 @@ def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("text"))
     return shard_documents(docs).select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def _remainder(divisor: int) -> Column:
+    """Which of ``divisor`` folds a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measurements and rule failures of each document, with the policies' verdicts."""
+    ledger = rule_ledger(read_table(spark, sf_dir, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~passes(1)).alias("base_failed"), passes(2).alias("kept"), "failures")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of each document by rules learned from the labelled ones; fold 0 is held out."""
+    labels = read_table(spark, sf_dir, "labels").where(_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return score_quality(read_table(spark, sf_dir, "documents"), labels).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of each document by words learned from the labelled ones; fold 1 is held out."""
+    labels = read_table(spark, sf_dir, "labels").where(_remainder(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, labels).select("row.doc_id", "score")
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Likely secrets in all documents, by a forest over their form and surroundings."""
+    return find_secrets(read_table(spark, sf_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of each document under a model of the others' words; fold 1 is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
+    return score_texts(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
