@@ -26,7 +26,7 @@ from armazem.llm.words import binary_rows, words
 from armazem.session import new_run_dir
 
 #: Words whose frequency every executor holds, states of the automaton, and its arcs, at most.
-COMMON_WORDS, STATES, ARCS = 200_000, 4096, 1_000_000
+COMMON_WORDS, STATES, ARCS = 100_000, 4096, 400_000
 DISCOUNT = 0.75
 END = b""  # no word is empty
 
@@ -113,6 +113,14 @@ def _read(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]
     return read
 
 
+def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
+    """Rows with the highest ``n``: as many whole ranks of equal ``n`` as fit into the limit."""
+    ranks = table.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(limit).toArrow()
+    fitting = int((np.cumsum(ranks["rows"].to_numpy()) <= limit).sum())
+    least = ranks["n"][fitting - 1].as_py() if fitting else 2**62
+    return table.where(F.col("n") >= least).toArrow()
+
+
 def score_texts(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     """Log10 probabilities of texts under a model of ``corpus``.
 
@@ -127,11 +135,17 @@ def score_texts(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     corpus.select("text").mapInArrow(_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     vocabulary = spark.read.parquet(f"{folder}/words")
     total, distinct = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
-    common = [(bytes(r.word), r.n) for r in vocabulary.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
+    found = _most_frequent(vocabulary, COMMON_WORDS)
+    common = sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
+    if distinct and END not in dict(common):  # the end of a text is a history of its own
+        common.append((END, vocabulary.where(F.col("word") == F.lit(END)).first().n))
     states = {word: rank for rank, (word, _) in enumerate(common[:STATES])}
-    pairs = (corpus.select("text").mapInArrow(_pairs(states), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where("n > 1").orderBy(F.desc("n"), "pair").limit(ARCS).toArrow()) if END in states else None
-    arcs = [pairs[name].to_numpy() for name in ("pair", "n")] if pairs else [np.empty(0, np.int64)] * 2
+    arcs = [np.empty(0, np.int64)] * 2
+    if END in states:
+        pairs = corpus.select("text").mapInArrow(_pairs(states), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+        pairs.where("n > 1").write.parquet(f"{folder}/pairs")
+        kept = _most_frequent(spark.read.parquet(f"{folder}/pairs"), ARCS)
+        arcs = [kept[name].to_numpy() for name in ("pair", "n")]
     sent = spark.sparkContext.broadcast((common, total, distinct, *arcs))
 
     docs.select("doc_id", "text").mapInArrow(
