@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from armazem.functions.expressions import key_to_date
 from armazem.model import CALENDAR_END, CALENDAR_START, SUM_MONEY
+from armazem.operators.components import connected_components
 from armazem.operators.quantiles import exact_quantiles
-from armazem.session import scratch_root
 
 RFM_PROBS = (0.2, 0.4, 0.6, 0.8)
 
@@ -162,8 +162,12 @@ def demand_forecast(fact: DataFrame, dim_produto: DataFrame, horizon: int = 7,
 
 
 def robust_z(value: Column, median: Column, mad: Column) -> Column:
-    """(value - median) / (1.4826 * MAD); NULL when the MAD is 0."""
-    scale = mad * F.lit(1.4826)
+    """(value - median) / (1.4826 * MAD).
+
+    Where over half of all values are equal the MAD is 0; a tenth of the median
+    then takes the place of the deviation.
+    """
+    scale = F.when(mad > 0, mad * F.lit(1.4826)).otherwise(F.abs(median) / F.lit(10.0))
     return F.when(scale > 0, (value - median) / scale)
 
 
@@ -244,11 +248,13 @@ def pseudonym(value: Column, salt: str) -> Column:
     return F.when(value.isNotNull(), F.sha2(F.concat(F.lit(salt), value.cast("string")), 256))
 
 
-def masked_customers(dim_cliente: DataFrame, feed_cliente: DataFrame, salt: str) -> DataFrame:
+def masked_customers(dim_cliente: DataFrame, feed_cliente: DataFrame,
+                     salt: str | None = None) -> DataFrame:
     """Customer rows of the dimension and the feed with personal fields masked.
 
     Names, tax IDs and e-mails are masked; birth dates keep only the year; a
-    salted digest of the tax-ID digits lets masked copies still be matched.
+    digest of the tax-ID digits lets masked copies still be matched, but only when the
+    caller gives a secret ``salt``: without one, all tax IDs could be tried.
     """
     def masked(df: DataFrame, table: str) -> DataFrame:
         cpf_digits = F.regexp_replace(F.col("cpf"), r"[^0-9]", "")
@@ -257,7 +263,8 @@ def masked_customers(dim_cliente: DataFrame, feed_cliente: DataFrame, salt: str)
             mask_name(F.col("nome")).alias("nome"), mask_tax_id(F.col("cpf")).alias("cpf"),
             mask_email(F.col("email")).alias("email"),
             F.year("dt_nascimento").cast("smallint").alias("ano_nascimento"),
-            pseudonym(F.when(cpf_digits != "", cpf_digits), salt).alias("cpf_pseudonimo"))
+            *([pseudonym(F.when(cpf_digits != "", cpf_digits), salt).alias("cpf_pseudonimo")]
+              if salt else []))
     return masked(dim_cliente, "dim_cliente").unionByName(masked(feed_cliente, "feed_cliente"))
 
 
@@ -276,37 +283,20 @@ def identity_edges(dim_cliente: DataFrame, feed_cliente: DataFrame) -> DataFrame
             .where(F.col("identificador").isNotNull()).distinct())
 
 
-def resolve_identities(spark: SparkSession, dim_cliente: DataFrame, feed_cliente: DataFrame,
-                       max_rounds: int = 50, checkpoint_every: int = 4) -> DataFrame:
-    """Group customer keys linked by a shared tax ID or e-mail.
+def resolve_identities(spark: SparkSession, dim_cliente: DataFrame,
+                       feed_cliente: DataFrame) -> DataFrame:
+    """Group customer keys linked by a shared tax ID or e-mail, over any number of steps.
 
-    Label propagation on the bipartite key-identifier graph: every key starts
-    with its own code as label; each round an identifier takes the smallest
-    label of its keys and each key the smallest label of its identifiers. Both
-    steps are grouped minimums (partial aggregation), so an identifier shared
-    by very many keys is still one small aggregate, and no key pairs are built.
-    The loop stops when no label changes (at most the graph's diameter);
-    lineage is cut with a checkpoint every few rounds.
+    Each identifier links its keys to the smallest of them, so one shared by very
+    many keys makes one edge a key; people are the connected components.
     """
-    scratch_root(spark)  # checkpoints go to the shared checkpoint folder
-    edges = identity_edges(dim_cliente, feed_cliente)
+    seen = identity_edges(dim_cliente, feed_cliente)
+    firsts = seen.groupBy("identificador").agg(F.min("cod_cliente").alias("primeiro"))
+    people = connected_components(
+        seen.join(firsts, "identificador").select("cod_cliente", "primeiro").distinct())
     keys = dim_cliente.select("cod_cliente").unionByName(feed_cliente.select("cod_cliente")) \
         .distinct()
-    labels = keys.withColumn("grupo", F.col("cod_cliente"))
-    for round_no in range(1, max_rounds + 1):
-        by_id = edges.join(labels, "cod_cliente").groupBy("identificador") \
-            .agg(F.min("grupo").alias("grupo_id"))
-        via = edges.join(by_id, "identificador").groupBy("cod_cliente") \
-            .agg(F.min("grupo_id").alias("novo"))
-        updated = labels.join(via, "cod_cliente", "left").select(
-            "cod_cliente", F.least(F.col("grupo"), F.coalesce(F.col("novo"), F.col("grupo")))
-            .alias("grupo"), (F.col("novo") < F.col("grupo")).alias("mudou"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.agg(F.count_if(F.col("mudou"))).first()[0]
-        labels = updated.select("cod_cliente", "grupo")
-        if not changed:
-            break
-    sizes = labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("chaves_no_grupo"))
-    return labels.join(sizes, "grupo").select(
-        "cod_cliente", F.col("grupo").alias("id_pessoa"), "chaves_no_grupo")
+    labels = keys.join(people, F.col("cod_cliente") == F.col("node"), "left").select(
+        "cod_cliente", F.coalesce("component", "cod_cliente").alias("id_pessoa"))
+    sizes = labels.groupBy("id_pessoa").agg(F.count(F.lit(1)).alias("chaves_no_grupo"))
+    return labels.join(sizes, "id_pessoa").select("cod_cliente", "id_pessoa", "chaves_no_grupo")

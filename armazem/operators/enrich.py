@@ -212,7 +212,7 @@ def with_season(sales: DataFrame) -> DataFrame:
 def seller_performance(sales: DataFrame, cuts: Cuts) -> DataFrame:
     graded = seller_totals(sales).withColumn(
         "performance_vendedor",
-        banded(F.col("total_vendas_vendedor"), cuts.seller, SELLER_LABELS))
+        banded(F.col("total_vendas_vendedor").cast(CUT), cuts.seller, SELLER_LABELS))
     return sales.join(graded, "vendedor_sk", "left")
 
 
@@ -228,7 +228,7 @@ def ticket_class(sales: DataFrame, cuts: Cuts) -> DataFrame:
 
 def customer_tier(sales: DataFrame, cuts: Cuts) -> DataFrame:
     graded = customer_totals(sales).withColumn(
-        "categoria_cliente", banded(F.col("total_vendas_cliente"), cuts.tier, TIER_LABELS))
+        "categoria_cliente", banded(F.col("total_vendas_cliente").cast(CUT), cuts.tier, TIER_LABELS))
     return sales.join(graded, "cliente_sk", "left")
 
 

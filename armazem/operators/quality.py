@@ -355,19 +355,30 @@ def warehouse_audit(spark: SparkSession, tables: Tables) -> DataFrame:
         rows = type_audit(tables[FACT]).where(F.col("status") != "OK").collect()
         return [("TIPO", r["campo"], r["status"], float(r["inconsistencias"])) for r in rows]
 
-    def unused() -> list[tuple]:
-        rows = unused_dimension_rows(spark, tables, keep_share=True) \
+    def unused(dims) -> list[tuple]:
+        rows = unused_dimension_rows(spark, tables, dims, keep_share=True) \
             .where(F.col("status").isin(*ATTENTION)).collect()
         return [("ORFAOS_DIMENSAO", r["dimensao"], r["status"], r["share"]) for r in rows]
 
-    def dangling() -> list[tuple]:
-        rows = dangling_fact_keys(spark, tables, keep_share=True) \
+    def dangling(dims) -> list[tuple]:
+        rows = dangling_fact_keys(spark, tables, dims, keep_share=True) \
             .where(F.col("status").isin(*ATTENTION)).collect()
         return [("SEM_DIMENSAO", r["dimensao"], r["status"], r["share"]) for r in rows]
 
+    def by_dimension(origem: str, check: Callable[..., list[tuple]]) -> None:
+        """All dimensions in one job; if that fails, each on its own and under its name."""
+        try:
+            findings.extend(check(KEY_DIMENSIONS))
+        except Exception:
+            for dimension in KEY_DIMENSIONS:
+                try:
+                    findings.extend(check((dimension,)))
+                except Exception:
+                    findings.append((origem, dimension[0], STATUS_ERROR, None))
+
     run("TIPO", types)
-    run("ORFAOS_DIMENSAO", unused)
-    run("SEM_DIMENSAO", dangling)
+    by_dimension("ORFAOS_DIMENSAO", unused)
+    by_dimension("SEM_DIMENSAO", dangling)
     return literal_frame(spark, findings, AUDIT_SCHEMA)
 
 

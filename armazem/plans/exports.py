@@ -38,19 +38,10 @@ def sales_enrichment_export(spark: SparkSession, warehouse_dir: str) -> DataFram
     return _export(spark, labelled.select(*SALE_LABELS), "sale-labels")
 
 
-# Largest report written as a single CSV file (one writer task); a larger one is
-# written as sorted parts, whose name order is the sort order.
-SINGLE_FILE_ROWS = 5_000_000
-
-
 def monthly_product_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The monthly product report as one CSV sorted by year and month, read back."""
-    report = R.monthly_product_report(A.wide_sales(spark, warehouse_dir, ("produto", "calendario")))
-    single = report.count() <= SINGLE_FILE_ROWS
-    return _export(spark, report, "monthly-product-report", single_file=single)
+    """The monthly product report as one CSV sorted by year and month, read back.
 
-
-def csv_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw bytes of each written part (for checking byte-order marks)."""
-    return spark.read.format("binaryFile").load(f"{folder}/part-*").select(
-        "path", F.substring("content", 1, 3).alias("head"))
+    It has a row for each product and month sold, however many sales there are.
+    """
+    report = R.monthly_product_report(A.wide_sales(spark, warehouse_dir, ("produto", "calendario")))
+    return _export(spark, report, "monthly-product-report", single_file=True)

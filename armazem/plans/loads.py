@@ -18,7 +18,7 @@ import traceback
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions.expressions import date_key
@@ -58,6 +58,11 @@ def same_file(column: str, source_file: str | None):
     return F.col(column).eqNullSafe(F.lit(source_file))
 
 
+def file_key(source_file: Column) -> Column:
+    """A partition value for a feed file; rows without a file name have one of their own."""
+    return F.coalesce(F.concat(F.lit("file:"), source_file), F.lit("no file"))
+
+
 class StagedFeed:
     """A validated feed written once, partitioned by file, with per-file row counts."""
 
@@ -74,16 +79,16 @@ class StagedFeed:
         if entity is not None:
             staged = staged_records(entity, staged)
         path = store.new_path(f"staged_{table}")
-        staged.withColumn("_file", F.coalesce(F.col("source_file"), F.lit("")))\
+        staged.withColumn("_file", file_key(F.col("source_file")))\
             .write.partitionBy("_file").parquet(path)
         self.frame = spark.read.parquet(path)
         # One small row per file: load order, staged rows and rejected keys.
         staged_counts = self.frame.groupBy("_file").agg(F.count(F.lit(1)).alias("staged"))
         rejected = self.rejections.groupBy(
-            F.coalesce(F.col("source_file"), F.lit("")).alias("_file")).agg(
+            file_key(F.col("source_file")).alias("_file")).agg(
             F.count_distinct("chave").alias("rejected"))
         files = (feed.groupBy("source_file").agg(F.min("dt_carga").alias("t"))
-                 .withColumn("_file", F.coalesce(F.col("source_file"), F.lit("")))
+                 .withColumn("_file", file_key(F.col("source_file")))
                  .join(staged_counts, "_file", "left").join(rejected, "_file", "left")
                  .orderBy("t", "source_file").collect())
         self.batches = [Batch(r["source_file"], r["t"]) for r in files]
@@ -98,7 +103,7 @@ class StagedFeed:
             rejected_rows.write.parquet(store.new_path(f"quarantine_{table}"))
 
     def batch(self, source_file: str | None) -> DataFrame:
-        part = F.coalesce(F.lit(source_file), F.lit(""))
+        part = file_key(F.lit(source_file).cast("string"))
         return self.frame.where((F.col("_file") == part) & same_file("source_file", source_file))\
             .drop("_file")
 
@@ -284,10 +289,11 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
         next_logid += 1
         clock = time.monotonic()
         opened = L.log_open(spark, log, package, started, logid)
-        # The open row is written at once; it is committed with the day's outcome.
+        # The open row is committed before any work, so that a killed run leaves a trace.
         pool = ThreadPoolExecutor(max_workers=5)
-        log_write = pool.submit(store.write_snapshot, LOG, opened, f"{day:%Y%m%d}-open")
-        log = opened
+        open_path = store.write_snapshot(LOG, opened, f"{day:%Y%m%d}-open")
+        store.commit([(LOG, open_path, None)], label=f"{day} running")
+        log = spark.read.schema(log_schema).parquet(open_path)
         try:
             if fail_on and day in fail_on:
                 raise RuntimeError(f"forced failure on {day}")
@@ -309,7 +315,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
                                                    dimension_rows=bounds[e.name])
                     bounds[e.name] += n
                     changed = True
-                if changed:
+                if changed or e.name not in current_paths:
                     writes[e.name] = pool.submit(store.write_snapshot, e.dimension,
                                                  day_dims[e.name], f"{day:%Y%m%d}")
             for e in ENTITIES:
@@ -317,8 +323,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
                     path = writes[e.name].result()
                     day_dims[e.name] = spark.read.schema(dim_schemas[e.name]).parquet(path)
                     day_paths[e.name] = path
-                    entries.append((e.dimension, path, None))
-            log_write.result()
+                entries.append((e.dimension, day_paths[e.name], None))
             fact_now = given_fact
             if load_ids:
                 fact_now = fact_now.unionByName(store.appended(FACT, list(FACT_COLUMNS), load_ids))
@@ -360,7 +365,7 @@ def daily_load(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehous
             customer_paths[day] = current_paths.get(CUSTOMER.name)
             result.total_facts = given_facts + loaded_total
             finished = started + dt.timedelta(seconds=time.monotonic() - clock)
-            failed = L.log_close(log, logid, finished, None, "FAILED", result.error[:4000])
+            failed = L.log_close(log, logid, finished, None, "FAILED", result.error)
             fail_path = store.write_snapshot(LOG, failed, f"{day:%Y%m%d}-failed")
             store.commit([(LOG, fail_path, None)], label=f"{day} failed")
             log = spark.read.schema(log_schema).parquet(fail_path)

@@ -28,7 +28,7 @@ from armazem.operators.validation import (
 from armazem.plans.loads import StagedFeed, Warehouse, appended_facts, daily_load, history_load
 from armazem.session import new_run_dir
 from armazem.sources.store import SnapshotStore
-from armazem.sources.tables import Tables, literal_frame
+from armazem.sources.tables import Tables, literal_frame, table_path
 
 FIRST_CUSTOMER_FILE = "clientes_20240301.csv"
 LOG_NOW = dt.datetime(2024, 3, 22, 0, 0, 0)
@@ -162,12 +162,15 @@ _LOADS: dict = {}
 
 
 def run_daily_load(spark: SparkSession, warehouse_dir: str, **options):
-    """Run the nightly load over a warehouse folder's feeds, once per session.
+    """Run the nightly load over a warehouse folder's feeds.
 
-    The reports built on the load (days, appended facts, reconciliation) share
-    one run: within a session the result for a folder is reused.
+    The reports built on the load (days, appended facts, reconciliation) share one
+    run: within a session it is reused while the tables' rows stay the same.
     """
-    cache_key = (id(spark), warehouse_dir, tuple(sorted(options.items())))
+    rows = [spark.read.parquet(table_path(warehouse_dir, name))
+            .agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+            for name in (*FEED_TABLES, *(e.dimension for e in ENTITIES), FACT, LOG)]
+    cache_key = (id(spark), warehouse_dir, tuple(map(tuple, rows)), tuple(sorted(options.items())))
     cached = _LOADS.get(cache_key)
     if cached is not None and cached[0] is spark:
         return cached[1]

@@ -1,6 +1,5 @@
-"""A tiny warehouse built by the tests: three customers, products and sellers,
-two suppliers and four sales over two days. All names, tax IDs and e-mails are
-made up for the tests."""
+"""A garden shop with four sales over a weekend, made up for the tests. No person,
+tax ID or e-mail in it is real."""
 
 from __future__ import annotations
 
@@ -25,26 +24,26 @@ def stamp(day: dt.date, entity: str, rerun: bool = False) -> tuple[dt.datetime,
 def seed_feeds(spark, days=(D1,)):
     """Feeds of the seed: all entities sent on the first day; sales on both days."""
     t, f = stamp(days[0], "clientes")
-    cliente = [(1, "Joana Araújo", "00000000191", "joana@example.test", dt.date(1980, 5, 1), t, f),
-               (2, "Pedro Lima", "00000000272", "pedro@example.test", dt.date(1975, 1, 9), t, f),
-               (3, "Ana Souza", "00000000353", "ana@example.test", dt.date(1990, 7, 30), t, f)]
+    cliente = [(1, "Íris Quintela", "10000000019", "iris@garden.test", dt.date(1988, 11, 23), t, f),
+               (2, "Otto Brandão", "20000000027", "otto@garden.test", dt.date(1969, 4, 2), t, f),
+               (3, "Zélia Prado", "30000000035", "zelia@garden.test", dt.date(2001, 2, 14), t, f)]
     t, f = stamp(days[0], "produtos")
-    produto = [(1, "Notebook", "INFORMATICA", Decimal("2500.00"), t, f),
-               (2, "Mouse", "INFORMATICA", Decimal("50.00"), t, f),
-               (3, "Teclado", "INFORMATICA", Decimal("150.00"), t, f)]
+    produto = [(1, "Banco de madeira", "MOVEIS", Decimal("320.00"), t, f),
+               (2, "Regador", "JARDIM", Decimal("40.00"), t, f),
+               (3, "Muda de lavanda", "JARDIM", Decimal("15.00"), t, f)]
     t, f = stamp(days[0], "vendedores")
-    vendedor = [(1, "Carlos", "SUL", dt.date(2020, 1, 1), t, f),
-                (2, "Marina", "SUDESTE", dt.date(2021, 1, 1), t, f),
-                (3, "Rafael", "NORDESTE", dt.date(2022, 1, 1), t, f)]
+    vendedor = [(1, "Bento", "CENTRO-OESTE", dt.date(2018, 8, 6), t, f),
+                (2, "Lídia", "NORTE", dt.date(2019, 3, 11), t, f),
+                (3, "Tomé", "SUL", dt.date(2023, 10, 2), t, f)]
     t, f = stamp(days[0], "fornecedores")
-    fornecedor = [(1, "Fornecedor Um", "00000000000191", "São Paulo", "SP", t, f),
-                  (2, "Fornecedor Dois", "00000000000272", "Recife", "PE", t, f)]
+    fornecedor = [(1, "Viveiro Aurora", "10000000000019", "Goiânia", "GO", t, f),
+                  (2, "Marcenaria Cedro", "20000000000027", "Belém", "PA", t, f)]
     t1, f1 = stamp(D1, "vendas")
     t2, f2 = stamp(D2, "vendas")
-    vendas = [(1, 1, 1, 1, D1, 1, Decimal("2500.00"), t1, f1),
-              (2, 2, 2, 2, D1, 2, Decimal("50.00"), t1, f1),
-              (3, 3, 3, 3, D2, 1, Decimal("150.00"), t2, f2),
-              (4, 1, 2, 1, D2, 1, Decimal("50.00"), t2, f2)]
+    vendas = [(1, 2, 3, 1, D1, 4, Decimal("12.50"), t1, f1),
+              (2, 1, 1, 3, D1, 1, Decimal("320.00"), t1, f1),
+              (3, 2, 2, 1, D2, 3, Decimal("40.00"), t2, f2),
+              (4, 3, 3, 2, D2, 6, Decimal("15.00"), t2, f2)]
     rows = {"feed_cliente": cliente, "feed_produto": produto, "feed_vendedor": vendedor,
             "feed_fornecedor": fornecedor, "feed_vendas": vendas}
     return {name: spark.createDataFrame(data, FEED_SCHEMAS[name]) for name, data in rows.items()}

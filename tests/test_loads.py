@@ -38,8 +38,8 @@ def test_days_and_counts(first_load):
 def test_appended_facts(spark, first_load):
     rows = sorted(appended_facts(first_load).collect(), key=lambda r: r["cod_venda_origem"])
     assert [r["cod_venda_origem"] for r in rows] == [1, 2, 3, 4]
-    assert [r["vl_total"] for r in rows] == [Decimal("2500.00"), Decimal("100.00"),
-                                            Decimal("150.00"), Decimal("50.00")]
+    assert [r["vl_total"] for r in rows] == [Decimal("50.00"), Decimal("320.00"),
+                                            Decimal("120.00"), Decimal("90.00")]
     assert len({r["fato_id"] for r in rows}) == 4
     assert [r["data_sk"] for r in rows] == [20240303, 20240303, 20240304, 20240304]
 
@@ -55,12 +55,13 @@ def test_reports_on_loaded_warehouse(spark, first_load):
     wide = E.star_join(w.fact, w.dims["cliente"], w.dims["produto"], w.dims["vendedor"],
                        calendar_dimension(spark))
     regions = {r["regiao_vendedor"]: r for r in R.region_category_report(wide).collect()}
-    assert regions["SUL"]["vendas_totais"] == Decimal("2550.00")
-    assert regions["SUL"]["qtd_total"] == 2 and regions["SUL"]["produtos_distintos"] == 2
-    assert regions["SUDESTE"]["vendas_totais"] == Decimal("100.00")
+    west = regions["CENTRO-OESTE"]
+    assert west["vendas_totais"] == Decimal("170.00")
+    assert west["qtd_total"] == 7 and west["produtos_distintos"] == 2
+    assert regions["NORTE"]["vendas_totais"] == Decimal("90.00")
     monthly = {r["cod_produto"]: r for r in R.monthly_product_report(wide).collect()}
-    assert monthly[2]["vendas_totais"] == Decimal("150.00") and monthly[2]["qtd_total"] == 3
-    assert monthly[2]["ticket_medio"] == 75.0
+    assert monthly[3]["vendas_totais"] == Decimal("140.00") and monthly[3]["qtd_total"] == 10
+    assert monthly[3]["ticket_medio"] == 70.0
 
 
 def test_rerun_on_own_output_loads_nothing(spark, first_load):
@@ -137,16 +138,16 @@ def test_customer_history_on_real_feed(spark, sf001):
 def test_golden_labels_on_the_seed(spark, first_load):
     w = first_load.warehouse
     cuts = E.compute_cuts(E.analysable(w.fact))
-    assert [float(c) for c in cuts.band] == [87.5, 737.5]
-    assert [float(c) for c in cuts.seller] == [133.0, 918.0]
-    assert [float(c) for c in cuts.tier] == [120.0, 1590.0]
-    assert [float(c) for c in cuts.ticket] == [100.0]
+    assert [float(c) for c in cuts.band] == [80.0, 170.0]
+    assert [float(c) for c in cuts.seller] == [142.8, 218.0]
+    assert [float(c) for c in cuts.tier] == [122.0, 260.0]
+    assert [float(c) for c in cuts.ticket] == [27.5]
     labelled = {r["cod_venda_origem"]: r for r in E.enrich(E.analysable(w.fact), cuts).collect()}
     want = {
-        1: ("High", "Alta Performance", "Ticket Alto", "Ouro", "Fim de Semana", "Novo"),
-        2: ("Medium", "Baixa Performance", "Ticket Baixo", "Bronze", "Fim de Semana", "Novo"),
-        3: ("Medium", "Média Performance", "Ticket Alto", "Prata", "Dia Útil", "Novo"),
-        4: ("Low", "Alta Performance", "Ticket Baixo", "Ouro", "Dia Útil", "Recorrente"),
+        1: ("Low", "Média Performance", "Ticket Baixo", "Prata", "Fim de Semana", "Novo"),
+        2: ("High", "Alta Performance", "Ticket Alto", "Ouro", "Fim de Semana", "Novo"),
+        3: ("Medium", "Média Performance", "Ticket Alto", "Prata", "Dia Útil", "Recorrente"),
+        4: ("Medium", "Baixa Performance", "Ticket Baixo", "Bronze", "Dia Útil", "Novo"),
     }
     for sale, labels in want.items():
         r = labelled[sale]
@@ -165,9 +166,9 @@ def test_golden_describe_and_unused_calendar(spark, first_load):
         sales, R.MEASURES, {"vl_total": exact_quantiles(sales, "vl_total", (0.25, 0.5, 0.75))})
         .collect()}
     v = stats["vl_total"]
-    assert (v["contagem"], v["media"], v["minimo"], v["maximo"]) == (4, 700.0, 50.0, 2500.0)
-    assert round(v["desvio"], 4) == 1200.6942
-    assert (v["q25"], v["q50"], v["q75"]) == (87.5, 125.0, 737.5)
+    assert (v["contagem"], v["media"], v["minimo"], v["maximo"]) == (4, 145.0, 50.0, 320.0)
+    assert round(v["desvio"], 4) == 120.1388
+    assert (v["q25"], v["q50"], v["q75"]) == (80.0, 105.0, 170.0)
     tables = Tables(spark, None, {"fato_vendas": w.fact, "dim_cliente": w.dims["cliente"],
                                   "dim_produto": w.dims["produto"],
                                   "dim_vendedor": w.dims["vendedor"]})
