@@ -1,6 +1,6 @@
 """Secrets in documents, with false positives removed by a random forest.
 
-Candidates are long tokens that mix letters and digits. Findings that are certain
+Candidates are long runs of letters, digits and a few signs. Findings that are certain
 by their form (an issuer's prefix, a quoted value given to a key named like a
 secret) train the forest against tokens that are certain to be none; it then judges
 every candidate by length, character transitions, share of dictionary words, path
@@ -35,14 +35,22 @@ FEATURES = {
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Long tokens of each text: ``doc_id``, ``place`` (word number), ``before`` and ``value``."""
-    rows = docs.select("doc_id", F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
+    """Every long value of each text, with what stands before it.
+
+    Returns ``doc_id``, ``place`` (word number), ``part`` (number within the word),
+    ``before`` (two words and the start of this one, or the value before in the same
+    word and what parts them) and ``value``.
+    """
+    words = docs.where("text is not null").select("doc_id", F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.length(F.get("words", i)) >= 16)
-    found = rows.where("words is not null").select("doc_id", "words", F.explode(places).alias("place"))
-    word = F.get("words", F.col("place"))
-    value = F.regexp_extract(word, VALUE, 0)
-    earlier = F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1), F.call_function("substring_index", word, value, F.lit(1)))
-    return found.select("doc_id", "place", earlier.alias("before"), value.alias("value")).where("value != ''")
+    long_words = words.select("doc_id", F.explode(F.transform(places, lambda i: F.struct(
+        i.alias("place"), F.get("words", i).alias("word"),
+        F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.lit("")).alias("earlier")))).alias("w"))
+    values = long_words.select("doc_id", "w.*", F.split("w.word", VALUE).alias("between"),
+                               F.posexplode(F.regexp_extract_all("w.word", F.lit(VALUE), F.lit(0))).alias("part", "value"),
+                               F.regexp_extract_all("w.word", F.lit(VALUE), F.lit(0)).alias("values"))
+    earlier = F.coalesce(F.get("values", F.col("part") - 1), "earlier")
+    return values.select("doc_id", "place", "part", F.concat(earlier, F.get("between", "part")).alias("before"), "value")
 
 
 def certain_label() -> Column:
@@ -54,11 +62,11 @@ def certain_label() -> Column:
 def find_secrets(docs: DataFrame, label: Column | None = None) -> DataFrame:
     """Candidates with the forest's ``score`` and whether they are a ``secret``.
 
-    Returns ``doc_id``, ``place``, the first four characters as ``hint``, a ``digest`` of the
-    value, ``score`` and ``secret``. ``label`` marks findings already judged (an
-    expression over ``before`` and ``value``); by default :func:`certain_label`.
-    Null and empty texts have no candidates. Without findings of both labels
-    nothing is removed: every score is 1.
+    Returns ``doc_id``, ``place`` and ``part`` (see :func:`candidates`), the first four
+    characters as ``hint``, a ``digest`` of the value, ``score`` and ``secret``. ``label``
+    marks findings already judged (an expression over ``before`` and ``value``); by
+    default :func:`certain_label`. Null and empty texts have no candidates. Without
+    findings of both labels nothing is removed: every score is 1.
     """
     folder = new_run_dir(docs.sparkSession, "secrets")
     words = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word rlike '^[a-z]{2,}$'")
@@ -66,12 +74,12 @@ def find_secrets(docs: DataFrame, label: Column | None = None) -> DataFrame:
     dictionary = "|".join(sorted((row.word for row in common), key=len, reverse=True)) or "(?!)"
     found = candidates(docs).withColumn("dictionary", F.lit(dictionary)).withColumn(
         "label", certain_label() if label is None else label)
-    found.select("doc_id", "place", "value", "label", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
+    found.select("doc_id", "place", "part", "value", "label", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
                  ).write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
     chosen = found.where("label is not null")
     # half of the sample for each label, chosen by a hash of the value
-    known = [chosen.where(F.col("label") == x).orderBy(F.xxhash64("value"), "doc_id", "place").limit(SAMPLE // 2) for x in (0.0, 1.0)]
+    known = [chosen.where(F.col("label") == x).orderBy(F.xxhash64("value"), "doc_id", "place", "part").limit(SAMPLE // 2) for x in (0.0, 1.0)]
     examples, score = known[0].unionByName(known[1]), F.lit(1.0)
     if examples.agg(F.count_distinct("label")).first()[0] == 2:
         names = list(FEATURES)
@@ -82,5 +90,5 @@ def find_secrets(docs: DataFrame, label: Column | None = None) -> DataFrame:
         for tree in trees:
             for path, value in tree:
                 score = score + F.when(holds(path, names), F.lit(value / len(trees))).otherwise(F.lit(0.0))
-    return found.select("doc_id", "place", F.left("value", F.lit(4)).alias("hint"), F.sha2("value", 256).alias("digest"),
+    return found.select("doc_id", "place", "part", F.left("value", F.lit(4)).alias("hint"), F.sha2("value", 256).alias("digest"),
                         score.alias("score")).withColumn("secret", F.col("score") >= 0.5)

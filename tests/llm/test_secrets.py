@@ -11,8 +11,11 @@ def test_secrets_are_told_from_long_words(spark):
     hexed = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
     rows = [(i, "the password=" + hexed(i)[:20] + " and otherwise" if i % 2 else "an extraordinarily" + "long" * rng.randrange(5) + " word") for i in range(200)]
     rows += [(500, 'token = "' + hexed(7)[:40] + '" here'), (501, None), (502, ""), (503, "supercalifragilistic words")]
+    rows += [(504, '{"aws_secret_access_key":"' + hexed(8)[:40] + '","session_token":"' + hexed(9)[:40] + '"}')]
     found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    in_one_word = {r.digest for r in found if r.doc_id == 504 and r.secret}
+    assert in_one_word == {hashlib.sha256(hexed(i)[:40].encode()).hexdigest() for i in (8, 9)}
     secret = {r.doc_id for r in found if r.secret}
-    assert secret == {i for i in range(200) if i % 2} | {500}
+    assert secret == {i for i in range(200) if i % 2} | {500, 504}
     assert {r.doc_id for r in found if not r.secret} >= {503}
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
