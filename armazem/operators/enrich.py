@@ -5,9 +5,10 @@ an exact interpolated quantile over all analysable rows (never per partition),
 rounded to four places; a value equal to a cut takes the lower label.
 
 Per-entity totals (seller and customer revenue, first purchase date) are
-aggregated with map-side partial aggregation and joined back by surrogate key,
-so a hot key such as the walk-in customer never lands in one task: the
-aggregate side holds one row per key and AQE splits skewed join partitions.
+aggregated with map-side partial aggregation, written, and joined back by surrogate
+key. As a table of its own with one row per key, that side is broadcast when small;
+otherwise adaptive execution splits the partition of a hot key such as the walk-in
+customer, which it can't do where an aggregate feeds the join directly.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from armazem.model import CALENDAR_END, CALENDAR_START, CUT, SUM_MONEY
 from armazem.operators.quantiles import (
     DEFAULT_EXACT_LIMIT, exact_cuts, rounded_cut, small_exact_quantiles,
 )
+from armazem.session import new_run_dir
 from armazem.sources.tables import literal_frame
 
 # Label texts, as the reports print them.
@@ -142,12 +144,12 @@ def unit_ticket_of(total: Column, qty: Column) -> Column:
 
 @dataclass(frozen=True)
 class Cuts:
-    """The seven cut points of the labels, computed once over all rows."""
+    """The cut points of the labels, computed once over all rows; a series not asked for is empty."""
 
-    band: list
-    seller: list
-    ticket: list
-    tier: list
+    band: list = ()
+    seller: list = ()
+    ticket: list = ()
+    tier: list = ()
 
     def rows(self) -> list[tuple[str, float, Decimal | None]]:
         out = []
@@ -169,35 +171,37 @@ def customer_totals(sales: DataFrame) -> DataFrame:
             .agg(F.sum("vl_total").cast(SUM_MONEY).alias("total_vendas_cliente")))
 
 
-def compute_cuts(sales: DataFrame, **options) -> Cuts:
-    """All seven cut points over analysable ``sales`` (exact, four places).
+SERIES = ("band", "seller", "ticket", "tier")
 
-    One aggregate counts the four series (line totals, tickets, sellers and
-    customers with sales); the two series over sales rows are then ranked in one
+
+def compute_cuts(sales: DataFrame, series: tuple[str, ...] = SERIES, **options) -> Cuts:
+    """The cut points of ``series`` over analysable ``sales`` (exact, four places).
+
+    One aggregate counts the series (line totals, tickets, sellers and
+    customers with sales); those over sales rows are then ranked in one
     pass when small enough, and each per-entity series in its own.
     """
     ticket = unit_ticket_of(F.col("vl_total"), F.col("qtde"))
-    counts = sales.agg(
-        F.count("vl_total").alias("band"), F.count(ticket).alias("ticket"),
-        F.count_distinct("vendedor_sk").alias("seller"),
-        F.count_distinct("cliente_sk").alias("tier")).first()
-    limit = options.get("exact_limit", DEFAULT_EXACT_LIMIT)
+    sizes = {"band": F.count("vl_total"), "ticket": F.count(ticket),
+             "seller": F.count_distinct("vendedor_sk"), "tier": F.count_distinct("cliente_sk")}
+    counts = sales.agg(*[sizes[s].alias(s) for s in series]).first()
     rows = sales.select("vl_total", ticket.alias("t"))
-    if max(counts["band"], counts["ticket"]) <= limit:
-        both = small_exact_quantiles(rows, {"vl_total": BAND_PROBS, "t": TICKET_PROBS})
-        band = [rounded_cut(v) for v in both["vl_total"]]
-        tick = [rounded_cut(v) for v in both["t"]]
+    by_sale = {"band": ("vl_total", BAND_PROBS), "ticket": ("t", TICKET_PROBS)}
+    by_sale = {s: by_sale[s] for s in series if s in by_sale}
+    cuts = {}
+    if by_sale and max(counts[s] for s in by_sale) <= options.get("exact_limit", DEFAULT_EXACT_LIMIT):
+        values = small_exact_quantiles(rows, dict(by_sale.values()))
+        cuts = {s: [rounded_cut(v) for v in values[column]] for s, (column, _) in by_sale.items()}
     else:
-        band = exact_cuts(rows, "vl_total", BAND_PROBS, n=counts["band"], **options)
-        tick = exact_cuts(rows, "t", TICKET_PROBS, n=counts["ticket"], **options)
-    return Cuts(
-        band=band,
-        seller=exact_cuts(seller_totals(sales), "total_vendas_vendedor", SELLER_PROBS,
-                          n=counts["seller"], **options),
-        ticket=tick,
-        tier=exact_cuts(customer_totals(sales), "total_vendas_cliente", TIER_PROBS,
-                        n=counts["tier"], **options),
-    )
+        cuts = {s: exact_cuts(rows, column, probs, n=counts[s], **options)
+                for s, (column, probs) in by_sale.items()}
+    if "seller" in series:
+        cuts["seller"] = exact_cuts(seller_totals(sales), "total_vendas_vendedor", SELLER_PROBS,
+                                    n=counts["seller"], **options)
+    if "tier" in series:
+        cuts["tier"] = exact_cuts(customer_totals(sales), "total_vendas_cliente", TIER_PROBS,
+                                  n=counts["tier"], **options)
+    return Cuts(**cuts)
 
 
 def sale_band(sales: DataFrame, cuts: Cuts) -> DataFrame:
@@ -209,11 +213,18 @@ def with_season(sales: DataFrame) -> DataFrame:
     return sales.withColumn("mes", month).withColumn("sazonalidade", season_of(F.col("mes")))
 
 
+def written(by_key: DataFrame, label: str) -> DataFrame:
+    """A table of one row per key, written and read back."""
+    folder = new_run_dir(by_key.sparkSession, label)
+    by_key.write.parquet(folder)
+    return by_key.sparkSession.read.parquet(folder)
+
+
 def seller_performance(sales: DataFrame, cuts: Cuts) -> DataFrame:
     graded = seller_totals(sales).withColumn(
         "performance_vendedor",
         banded(F.col("total_vendas_vendedor").cast(CUT), cuts.seller, SELLER_LABELS))
-    return sales.join(graded, "vendedor_sk", "left")
+    return sales.join(written(graded, "graded-sellers"), "vendedor_sk", "left")
 
 
 def unit_ticket(sales: DataFrame) -> DataFrame:
@@ -229,7 +240,7 @@ def ticket_class(sales: DataFrame, cuts: Cuts) -> DataFrame:
 def customer_tier(sales: DataFrame, cuts: Cuts) -> DataFrame:
     graded = customer_totals(sales).withColumn(
         "categoria_cliente", banded(F.col("total_vendas_cliente").cast(CUT), cuts.tier, TIER_LABELS))
-    return sales.join(graded, "cliente_sk", "left")
+    return sales.join(written(graded, "graded-customers"), "cliente_sk", "left")
 
 
 def day_type(sales: DataFrame) -> DataFrame:
@@ -243,7 +254,7 @@ def new_vs_returning(sales: DataFrame) -> DataFrame:
     dated = sales.withColumn("_dia", sale_day(F.col("data_sk")))
     first = (dated.where(F.col("cliente_sk").isNotNull()).groupBy("cliente_sk")
              .agg(F.min("_dia").alias("primeira_compra")))
-    out = dated.join(first, "cliente_sk", "left")
+    out = dated.join(written(first, "first-purchases"), "cliente_sk", "left")
     label = F.when(F.col("_dia") == F.col("primeira_compra"), F.lit(FIRST_LABELS[0])) \
         .otherwise(F.lit(FIRST_LABELS[1]))
     return out.withColumn("novo_recorrente", label).drop("_dia")

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.functions.calendar import calendar_dimension
-from armazem.model import CUT, FACT_COLUMNS
+from armazem.model import FACT_COLUMNS
 from armazem.operators import enrich as E
 from armazem.operators import reports as R
 from armazem.operators.quantiles import exact_quantiles, lower_rank_quantiles
@@ -70,7 +69,7 @@ def exact_quantile_cuts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def sale_band(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = sales(spark, warehouse_dir)
-    cuts = E.compute_cuts(rows)
+    cuts = E.compute_cuts(rows, ("band",))
     return E.sale_band(rows, cuts).select("fato_id", "vl_total", "faixa_venda")
 
 
@@ -80,7 +79,7 @@ def season(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def seller_performance(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = sales(spark, warehouse_dir)
-    cuts = E.compute_cuts(rows)
+    cuts = E.compute_cuts(rows, ("seller",))
     return E.seller_performance(rows, cuts).select(
         "fato_id", "vendedor_sk", "total_vendas_vendedor", "performance_vendedor")
 
@@ -91,14 +90,14 @@ def unit_ticket(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def ticket_class(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = sales(spark, warehouse_dir)
-    cuts = E.compute_cuts(rows)
+    cuts = E.compute_cuts(rows, ("ticket",))
     return E.ticket_class(E.unit_ticket(rows), cuts).select(
         "fato_id", "ticket_medio", "classificacao_ticket")
 
 
 def customer_tier(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = sales(spark, warehouse_dir)
-    cuts = E.compute_cuts(rows)
+    cuts = E.compute_cuts(rows, ("tier",))
     return E.customer_tier(rows, cuts).select(
         "fato_id", "cliente_sk", "total_vendas_cliente", "categoria_cliente")
 
@@ -124,7 +123,7 @@ def label_distribution(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def sales_by_band(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = sales(spark, warehouse_dir)
-    return R.sales_by_band(E.sale_band(rows, E.compute_cuts(rows)))
+    return R.sales_by_band(E.sale_band(rows, E.compute_cuts(rows, ("band",))))
 
 
 def sales_by_season(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -133,12 +132,12 @@ def sales_by_season(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def sales_by_seller_performance(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = sales(spark, warehouse_dir)
-    return R.sales_by_seller_performance(E.seller_performance(rows, E.compute_cuts(rows)))
+    return R.sales_by_seller_performance(E.seller_performance(rows, E.compute_cuts(rows, ("seller",))))
 
 
 def sales_by_customer_tier(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = sales(spark, warehouse_dir)
-    return R.sales_by_customer_tier(E.customer_tier(rows, E.compute_cuts(rows)))
+    return R.sales_by_customer_tier(E.customer_tier(rows, E.compute_cuts(rows, ("tier",))))
 
 
 def approx_sale_band_cuts(spark: SparkSession, warehouse_dir: str,
@@ -155,10 +154,6 @@ def approx_distinct_customers_by_region(spark: SparkSession, warehouse_dir: str)
         wide_sales(spark, warehouse_dir, ("vendedor",)), 0.01)
 
 
-def cuts_as_decimal(df: DataFrame) -> DataFrame:
-    return df.withColumn("corte", F.col("corte").cast(CUT))
-
-
 def enriched_wide(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The 36 joined columns plus the nine label columns (no first purchase)."""
     wide = wide_sales(spark, warehouse_dir)
@@ -170,7 +165,3 @@ def enriched_wide(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 ENRICHED_LABELS = ("faixa_venda", "sazonalidade", "total_vendas_vendedor",
                    "performance_vendedor", "ticket_medio", "classificacao_ticket",
                    "total_vendas_cliente", "categoria_cliente", "tipo_dia")
-
-
-def calendar(spark: SparkSession) -> DataFrame:
-    return calendar_dimension(spark)
