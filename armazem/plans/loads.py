@@ -151,6 +151,28 @@ class Warehouse:
     unmatched: DataFrame | None = None
 
 
+def committed_warehouse(spark: SparkSession, store: SnapshotStore, start: Warehouse) -> Warehouse:
+    """The warehouse as the last commit in ``store`` left it, to continue loading from.
+
+    ``start`` is what the first load into ``store`` began with: its facts precede the
+    appended ones, and it stands in for tables that no load has committed yet.
+    """
+    def latest(table: str, given: DataFrame, columns) -> DataFrame:
+        found = store.read(table)
+        return (given if found is None else found).select(*columns)
+
+    fact = start.fact.select(*FACT_COLUMNS)
+    appended = store.appended(FACT, list(FACT_COLUMNS))
+    unmatched = start.unmatched
+    paths = store.paths("unmatched_sales")
+    if paths:
+        found = spark.read.parquet(*paths).select("source_file", "cod_venda")
+        unmatched = found if unmatched is None else unmatched.unionByName(found)
+    return Warehouse({e.name: latest(e.dimension, start.dims[e.name], e.dimension_columns) for e in ENTITIES},
+                     fact if appended is None else fact.unionByName(appended),
+                     latest(LOG, start.log, LOG_COLUMNS), unmatched)
+
+
 @dataclass
 class FileReconciliation:
     source_file: str | None

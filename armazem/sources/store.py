@@ -83,6 +83,12 @@ class SnapshotStore:
         df.write.options(**FAST_COMMIT).parquet(path)
         return path
 
+    def paths(self, table: str) -> list[str]:
+        """The committed snapshot folders of ``table``, oldest first."""
+        rows = (self.commits().where((F.col("tabela") == table) & F.col("path").isNotNull())
+                .orderBy("seq").select("path").collect())
+        return [r["path"] for r in rows]
+
     def latest_path(self, table: str) -> str | None:
         row = (self.commits().where((F.col("tabela") == table) & F.col("path").isNotNull())
                .orderBy(F.desc("seq")).select("path").first())

@@ -13,7 +13,7 @@ from armazem.functions.calendar import calendar_dimension
 from armazem.model import CUSTOMER, SELLER
 from armazem.operators import enrich as E
 from armazem.operators import reports as R
-from armazem.plans.loads import appended_facts, daily_load, history_load
+from armazem.plans.loads import appended_facts, committed_warehouse, daily_load, history_load
 from armazem.sources.store import SnapshotStore
 from seed import D1, D2, empty_warehouse, seed_feeds, stamp
 
@@ -83,6 +83,34 @@ def test_failed_day_keeps_nothing(spark):
     assert statuses == {"FAILED", "SUCCESS"}
 
 
+def test_a_killed_load_continues_from_its_last_commit(spark, first_load):
+    class Killed(BaseException):
+        pass
+
+    stopped = store(spark)
+    commit = stopped.commit
+
+    def killed(entries, label=""):
+        if label == str(D2):  # the second day's facts are written, but not committed
+            raise Killed
+        return commit(entries, label)
+
+    stopped.commit = killed
+    with pytest.raises(Killed):
+        daily_load(spark, seed_feeds(spark), empty_warehouse(spark), stopped)
+    again = SnapshotStore(spark, stopped.root)
+    left = committed_warehouse(spark, again, empty_warehouse(spark))
+    assert left.fact.count() == 2
+    assert [r["status"] for r in left.log.orderBy("logid").collect()] == ["SUCCESS", "RUNNING"]
+    result = daily_load(spark, seed_feeds(spark), left, again)
+    assert [d.facts_loaded for d in result.days] == [0, 2]
+    key = lambda r: tuple(map(str, r))
+    rows = lambda frame: sorted(map(key, frame.collect()))
+    assert rows(result.warehouse.fact) == rows(first_load.warehouse.fact)
+    for name, dim in first_load.warehouse.dims.items():
+        assert rows(result.warehouse.dims[name]) == rows(dim)
+
+
 def _history_laws(dim, entity):
     rows = dim.collect()
     by_key = {}
