@@ -3,38 +3,58 @@
 Shallow trees are grown on statistics of the text; every path to a node is a
 conjunction of conditions, that is, a candidate rule. A logistic regression with a
 lasso penalty gives most rules no weight. The rest compile into one column
-expression, so scoring a corpus is plain Spark SQL.
+expression over the statistics, which one pass over the whole texts measures.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armazem.llm.quality_rules import measure
 from armazem.llm.trees import holds, tree_paths
+from armazem.llm.words import binary_rows, shingles
 from armazem.session import new_run_dir
 
 #: Labelled documents that the rules are learned from, at most.
 SAMPLE = 10_000
-#: Statistics of a text as shares of its words, characters or lines.
-FEATURES = {
-    "f_words": "ln(1 + n_words)",
-    "f_word_length": "word_chars / greatest(n_words, 1)",
-    "f_symbols": "n_symbols / greatest(n_words, 1)",
-    "f_lines": "n_dup_lines / greatest(n_lines, 1)",
-    "f_capitals": "n_capitals / greatest(word_chars, 1)",
-    "f_exclamations": "n_exclamations / greatest(n_words, 1)",
-    "f_repeats": "n_repeat_words / greatest(n_words, 1)",
-}
+#: Statistics of a text, most of them as shares of its words, characters or lines.
+FEATURES = ("f_words", "f_word_length", "f_symbols", "f_lines", "f_capitals", "f_exclamations", "f_repeats")
+WINDOW = 8
+SYMBOLS, CAPITALS = b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_CONTINUED = bytes(range(0x80, 0xC0))  # UTF-8 bytes that start no character
+
+
+def statistics(text: bytes) -> tuple[float, ...]:
+    """FEATURES of a UTF-8 text; all are 0 for a text without words."""
+    words = text.split()
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    characters = len(b"".join(words).translate(None, _CONTINUED))
+    windows = len(words) - WINDOW + 1
+    count = lambda characters: len(text) - len(text.translate(None, characters))
+    n = max(len(words), 1)
+    return (math.log1p(len(words)), characters / n, count(SYMBOLS) / n, 1 - len(set(lines)) / len(lines) if lines else 0.0,
+            count(CAPITALS) / max(characters, 1), count(b"!") / n,
+            1 - len(shingles(text, WINDOW)) / windows if windows > 0 else 0.0)
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [statistics(text) for text in binary_rows(batch.column(1))]
+        columns = [pa.array([row[i] for row in rows], pa.float64()) for i in range(len(FEATURES))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", *FEATURES])
 
 
 def text_features(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) with its statistics instead of the text."""
-    return measure(docs).select("doc_id", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()])
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(_measured, rows.select("doc_id", *[F.lit(0.0).alias(name) for name in FEATURES]).schema)
 
 
 def learn_rules(examples: DataFrame) -> Column:

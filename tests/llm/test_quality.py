@@ -1,12 +1,14 @@
 """Quality measurements against a plain count, and the learned rule ensemble."""
 
+import math
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from armazem.llm.quality_rules import POLICIES, ablations, measure, passes, rule_bits, rule_ledger
-from armazem.llm.rule_ensemble import score_quality
+from armazem.llm.rule_ensemble import score_quality, statistics
 
 
 def brute(text):
@@ -40,6 +42,14 @@ def test_ablations_count_what_each_rule_removes(spark):
     assert ledger.where(passes(1)).count() == 2 and ledger.where(passes(2)).count() == 1
 
 
+def test_statistics_of_a_text():
+    assert statistics(b"") == statistics(b" \n\t") == (0,) * 7
+    words, length, symbols, lines, capitals, exclamations, repeats = statistics("É# b!\nC d\nC d".encode())
+    assert (words, length, symbols, lines) == pytest.approx((math.log(7), 8 / 6, 1 / 6, 1 / 3))
+    assert (capitals, exclamations, repeats) == pytest.approx((2 / 8, 1 / 6, 0))
+    assert statistics(b"a b c d e f g h " * 3)[-1] == 1 - 8 / 17
+
+
 def test_rules_separate_held_out_documents(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9)))
