@@ -1,20 +1,22 @@
 """Scoring texts with a word model compiled to a weighted backoff automaton.
 
-States are the commonest words, read as the last word of a history, and one state
-for any other history. An arc carries the discounted probability of a pair seen in
-the corpus; where a state has no arc for the next word, its failure arc leads to
-the general state at the cost of a backoff weight, and the word is emitted there
-with its smoothed frequency. One pass from left to right follows the arcs and adds
-up log-probabilities.
-
-The automaton has a fixed size and goes to every executor. Frequencies of all other
-words stay in a table and are joined, so the corpus may hold any number of words.
+States are the words of the corpus, read as the last word of a history, and one general
+state. An arc carries the discounted probability of a pair that the corpus repeats;
+where a state has no arc for the next word, its failure arc leads to the general state
+at the cost of a backoff weight, and the word is emitted there with its smoothed
+frequency. One pass from left to right follows the arcs and adds up log-probabilities.
+
+The automaton has a fixed size and goes to every executor: it holds the commonest pairs
+of common words. All other repeated pairs, and the frequencies and backoff weights of all
+other words, stay in tables and are joined, so the corpus may hold any number of both
+and a score never depends on what the automaton has room for.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,16 @@ from pyspark.sql import functions as F
 from armazem.llm.words import binary_rows, words
 from armazem.session import new_run_dir
 
-#: Words whose frequency every executor holds, states of the automaton, and its arcs, at most.
-COMMON_WORDS, STATES, ARCS = 100_000, 4096, 400_000
+#: Words and arcs that every executor holds, at most.
+COMMON_WORDS, ARCS = 100_000, 1_000_000
+#: Common words are numbered below STATES; the number of a pair has the first word's above these bits.
+BITS = 17
+STATES = 1 << BITS
+#: Bits of a filter by which pairs that the corpus surely doesn't repeat are not looked up.
+FILTER = (1 << 27) - 1
+MIX = 0x1F3D5B79  # times the number of a pair, still below 2**63
+#: Texts that are read before their result is passed on.
+SLICE = 2000
 DISCOUNT = 0.75
 END = b""  # no word is empty
 
@@ -47,72 +57,142 @@ def _numbers(text: bytes, number: dict[bytes, int]) -> np.ndarray:
     return np.fromiter((number.get(word, -1) for word in found), np.int64, len(found))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
+def _before(ranks: np.ndarray, number: dict[bytes, int]) -> np.ndarray:
+    """The state in which each token is read; a text starts where another ends."""
+    return np.append(number.get(END, -1), ranks[:-1])
+
+
+def _spelled(text: bytes, places: np.ndarray) -> list[bytes]:
+    """The pairs that end at some tokens, as two words with a space between them."""
+    tokens = [*words(text), END] if len(places) else []
+    return [tokens[i - 1] + b" " + tokens[i] for i in places]
+
+
 def _pairs(number: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of pairs: numbered if both words are common, else spelled, with -2 - state as ``pair``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = []
+        for batch in _slices(batches):
+            codes, others, spelled = [], [], []
             for text in binary_rows(batch.column(0)):
                 ranks = _numbers(text, number)
-                before = np.append(number[END], ranks[:-1])
+                before = _before(ranks, number)
                 both = (ranks >= 0) & (before >= 0)
-                codes.append(before[both] * STATES + ranks[both])
+                codes.append((before[both] << BITS) + ranks[both])
+                others.append(-2 - before[~both])
+                spelled += _spelled(text, np.flatnonzero(~both))
             pairs, n = np.unique(np.concatenate(codes) if codes else np.empty(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
+            yield pa.RecordBatch.from_pydict({
+                "pair": np.concatenate([pairs, *others]), "spelled": pa.array([b""] * len(pairs) + spelled, pa.binary()),
+                "n": np.append(n, np.ones(len(spelled), np.int64))})
     return count
 
 
 class Automaton:
-    """States, arcs and failure weights; all probabilities are log10."""
+    """States, arcs and failure weights; all probabilities are log10.
+
+    A failure weight spreads what the pairs of a state leave over the words that follow it in
+    none of them. ``outside`` holds, for the pairs of each state that are not among ``pairs``,
+    the sum of their discounted counts and that of their second words' probabilities.
+    """
 
-    def __init__(self, common: list[tuple[bytes, int]], total: int, distinct: int, pairs: np.ndarray, counts: np.ndarray):
+    def __init__(self, common: list[tuple[bytes, int]], total: int, distinct: int, pairs: np.ndarray, counts: np.ndarray,
+                 outside: np.ndarray | None = None):
         self.number = {word: rank for rank, (word, _) in enumerate(common)}
         self.total, self.distinct = total, distinct
-        frequencies = np.array([n for _, n in common], float)
-        self.words = np.log10((frequencies + 0.5) / (total + 0.5 * (distinct + 1)))
+        self.frequencies = np.array([n for _, n in common], float)
+        self.words = np.log10((self.frequencies + 0.5) / (total + 0.5 * (distinct + 1)))
         order = np.argsort(pairs)
-        self.arcs, counts = pairs[order], counts[order].astype(float)
-        states, following = self.arcs // STATES, self.arcs % STATES
-        share = (counts - DISCOUNT) / frequencies[states] if len(counts) else counts
-        left = np.ones(len(common) + 1)  # the last is the general state, which keeps everything
-        np.subtract.at(left, states, share)
-        self.failure = np.log10(np.maximum(left, 1e-9))
-        self.gain = np.log10(share + left[states] * 10 ** self.words[following]) - self.words[following] if len(counts) else counts
-
-    def read(self, text: bytes) -> tuple[np.ndarray, float]:
-        """Ranks of the tokens, and what the arcs add to the sum of their word probabilities."""
+        self.arcs, counts = pairs[order], counts[order]
+        taken, seen = np.zeros((2, len(common) + 1))  # the last is the general state, which keeps everything
+        if outside is not None:
+            taken[:-1], seen[:-1] = outside
+        np.add.at(taken, self.arcs >> BITS, counts - DISCOUNT)
+        np.add.at(seen, self.arcs >> BITS, 10 ** self.words[self.arcs & (1 << BITS) - 1])
+        self.failure = np.log10(np.maximum(1 - taken / np.append(self.frequencies, 1), 1e-9) / np.maximum(1 - seen, 1e-9))
+        self.gain = self.gains(self.arcs, counts)
+
+    def gains(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What arcs for these pairs add to the probability of their second word."""
+        return np.log10((counts - DISCOUNT) / self.frequencies[pairs >> BITS]) - self.words[pairs & (1 << BITS) - 1]
+
+    def read(self, text: bytes) -> tuple[np.ndarray, float, np.ndarray]:
+        """Ranks of the tokens, what arcs and failures add to the sum of their word
+        probabilities, and the numbered pairs that have no arc here."""
         ranks = _numbers(text, self.number)
-        states = np.append(self.number.get(END, -1), ranks[:-1])
-        states[states >= STATES] = -1
-        following = np.where((ranks >= 0) & (ranks < STATES), ranks, -1)
+        states = _before(ranks, self.number)
+        codes = np.where((states >= 0) & (ranks >= 0), (states << BITS) + ranks, -1)
         if not len(self.arcs):
-            return ranks, 0.0
-        codes = np.where((states >= 0) & (following >= 0), states * STATES + following, -1)
+            return ranks, float(self.failure[states].sum()), codes[codes >= 0]
         at = np.minimum(np.searchsorted(self.arcs, codes), len(self.arcs) - 1)
-        return ranks, float(np.where(self.arcs[at] == codes, self.gain[at], self.failure[states]).sum())
+        found = self.arcs[at] == codes
+        return ranks, float(np.where(found, self.gain[at], self.failure[states]).sum()), np.sort(codes[~found & (codes >= 0)])
+
 
+def _repeated(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the filter has a bit at each place."""
+    places = places & FILTER
+    return (bits[places >> 5] >> (places & 31)) & 1 > 0
 
-def _read(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+
+def _filter(pairs: DataFrame) -> np.ndarray:
+    """The filter of all ``pairs``, 32 bits to a number."""
+    place = F.when(F.col("pair") >= 0, F.shiftright(F.col("pair") * MIX, 30)).otherwise(F.crc32("spelled")).bitwiseAND(FILTER)
+    found = pairs.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()  # bounded by FILTER
+    bits = np.zeros((FILTER >> 5) + 1, np.uint32)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+READ = ("row long, doc_id long, n_tokens long, n_known long, base double, arcs double, "
+        "rare array<binary>, pairs array<long>, spelled array<binary>")
+
+
+def _read(sent, repeated) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(*sent.value)
+        automaton, bits = Automaton(*sent.value), repeated.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            columns: dict[str, list] = {name: [] for name in ("n_tokens", "n_known", "base", "arcs", "rare")}
+        for batch in _slices(batches):
+            columns: dict[str, list] = {name: [] for name in ("n_tokens", "n_known", "base", "arcs", "rare", "pairs", "spelled")}
             for text in binary_rows(batch.column(1)):
-                ranks, arcs = automaton.read(text)
+                ranks, arcs, pairs = automaton.read(text)
                 known = ranks[ranks >= 0]
                 rare = np.flatnonzero(ranks < 0)
                 tokens = [*words(text), END] if len(rare) else []
-                for name, value in zip(columns, (len(ranks), len(known), float(automaton.words[known].sum()), arcs, [tokens[i] for i in rare])):
+                spelled = _spelled(text, np.flatnonzero((ranks < 0) | (_before(ranks, automaton.number) < 0)))
+                pairs = pairs[_repeated(bits, pairs * MIX >> 30)]
+                if spelled:
+                    places = np.fromiter(map(crc32, spelled), np.int64, len(spelled))
+                    spelled = [spelled[i] for i in np.flatnonzero(_repeated(bits, places))]
+                for name, value in zip(columns, (len(ranks), len(known), float(automaton.words[known].sum()), arcs,
+                                                 [tokens[i] for i in rare], pairs, spelled)):
                     columns[name].append(value)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + len(batch))), batch.column(0), pa.array(columns["n_tokens"], pa.int64()),
                 pa.array(columns["n_known"], pa.int64()), pa.array(columns["base"], pa.float64()),
-                pa.array(columns["arcs"], pa.float64()), pa.array(columns["rare"], pa.list_(pa.binary()))],
-                names=["row", "doc_id", "n_tokens", "n_known", "base", "arcs", "rare"])
+                pa.array(columns["arcs"], pa.float64()), pa.array(columns["rare"], pa.list_(pa.binary())),
+                pa.array(columns["pairs"], pa.list_(pa.int64())), pa.array(columns["spelled"], pa.list_(pa.binary()))],
+                names=["row", "doc_id", *columns])
             row += len(batch)
     return read
 
 
+def _gains(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What numbered pairs add when they are read by an arc and not by a failure."""
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = Automaton(*sent.value)
+        for batch in batches:
+            pairs, counts = (batch.column(i).to_numpy() for i in (0, 1))
+            yield pa.RecordBatch.from_pydict({"pair": pairs, "gain": automaton.gains(pairs, counts) - automaton.failure[pairs >> BITS]})
+    return gains
+
+
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     """Rows with the highest ``n``: as many whole ranks of equal ``n`` as fit into the limit."""
     ranks = table.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(limit).toArrow()
@@ -135,29 +215,60 @@ def score_texts(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     corpus.select("text").mapInArrow(_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     vocabulary = spark.read.parquet(f"{folder}/words")
     total, distinct = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
-    found = _most_frequent(vocabulary, COMMON_WORDS)
+    found = _most_frequent(vocabulary, min(COMMON_WORDS, STATES - 1))
     common = sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
     if distinct and END not in dict(common):  # the end of a text is a history of its own
         common.append((END, vocabulary.where(F.col("word") == F.lit(END)).first().n))
-    states = {word: rank for rank, (word, _) in enumerate(common[:STATES])}
-    arcs = [np.empty(0, np.int64)] * 2
-    if END in states:
-        pairs = corpus.select("text").mapInArrow(_pairs(states), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-        pairs.where("n > 1").write.parquet(f"{folder}/pairs")
-        kept = _most_frequent(spark.read.parquet(f"{folder}/pairs"), ARCS)
-        arcs = [kept[name].to_numpy() for name in ("pair", "n")]
-    sent = spark.sparkContext.broadcast((common, total, distinct, *arcs))
-
-    docs.select("doc_id", "text").mapInArrow(
-        _read(sent), "row long, doc_id long, n_tokens long, n_known long, base double, arcs double, rare array<binary>"
-    ).write.parquet(f"{folder}/read")
+    number = {word: rank for rank, (word, _) in enumerate(common)}
+    corpus.select("text").mapInArrow(_pairs(number), "pair long, spelled binary, n long").groupBy("pair", "spelled").agg(
+        F.sum("n").alias("n")).where("n > 1").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    numbered, spelled = pairs.where("pair >= 0").select("pair", "n"), pairs.where("pair < 0")
+    kept = _most_frequent(numbered, ARCS)
+    others = numbered.where(F.col("n") < min(kept["n"].to_pylist(), default=2**62))
+
+    chance = lambda n: (n + 0.5) / (total + 0.5 * (distinct + 1))
+    part = lambda at: F.substring_index(F.col("spelled").cast("string"), " ", at).cast("binary")
+    second = vocabulary.select(F.col("word").alias("second"), chance(F.col("n")).alias("chance"))
+    spelled = spelled.withColumn("first", part(1)).withColumn("second", part(-1)).join(second, "second")
+    numbers = spark.createDataFrame(pa.table({"second": np.arange(len(common)), "chance": np.array([chance(n) for _, n in common], float)}),
+                                    "second long, chance double")
+    sums = [F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("chance").alias("seen")]
+    outside = np.zeros((2, len(common)))
+    for rows, state in ((others.withColumn("second", F.col("pair").bitwiseAND((1 << BITS) - 1)).join(F.broadcast(numbers), "second"),
+                         F.shiftright("pair", BITS)), (spelled.where("pair < -1"), -2 - F.col("pair"))):
+        found = rows.groupBy(state.alias("state")).agg(*sums).toArrow()  # a row for each common word at most
+        outside[:, found["state"].to_numpy()] += [found["taken"].to_numpy(), found["seen"].to_numpy()]
+    model = (common, total, distinct, *(kept[name].to_numpy() for name in ("pair", "n")), outside)
+    sent = spark.sparkContext.broadcast(model)
+    of_common = spark.createDataFrame(pa.table({"word": pa.array([word for word, _ in common], pa.binary()),
+                                                "failure": Automaton(*model).failure[:-1]}), "word binary, failure double")
+    of_rare = spelled.where("pair = -1").groupBy(F.col("first").alias("word")).agg(*sums).join(vocabulary, "word").select(
+        "word", F.log10((1 - F.col("taken") / F.col("n")) / (1 - F.col("seen"))).alias("failure"))
+    vocabulary.join(of_common.unionByName(of_rare), "word", "left").select(
+        "word", "n", F.coalesce("failure", F.lit(0.0)).alias("failure")).write.parquet(f"{folder}/states")
+    states = spark.read.parquet(f"{folder}/states")
+
+    docs.select("doc_id", "text").mapInArrow(_read(sent, spark.sparkContext.broadcast(_filter(pairs))), READ).write.option("compression", "zstd").parquet(f"{folder}/read")
     read = spark.read.parquet(f"{folder}/read")
+    frequency, none = F.coalesce("n", F.lit(0)), F.lit(0.0)
     rare = read.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    frequency = F.coalesce("n", F.lit(0))
-    rest = rare.join(vocabulary, "word", "left").groupBy("row").agg(
-        F.sum(F.when(frequency > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((frequency + 0.5) / (total + 0.5 * (distinct + 1)))).alias("rare_base"))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return read.drop("rare").join(rest, "row", "left").select(
+    # a word is the history of one token each time it occurs
+    of_words = rare.join(states, "word", "left").select(
+        "row", F.when(frequency > 0, F.col("times")).otherwise(0).alias("known"),
+        (F.col("times") * F.log10(chance(frequency))).alias("base"),
+        (F.col("times") * F.coalesce("failure", none)).alias("gain"))
+    of_pairs = read.select("row", F.explode("pairs").alias("pair")).join(
+        others.mapInArrow(_gains(sent), "pair long, gain double"), "pair").select("row", F.lit(0).alias("known"), none.alias("base"), "gain")
+    first = states.select(F.col("word").alias("first"), F.col("n").alias("first_n"), "failure")
+    gains = spelled.join(first, "first").select(
+        "spelled", (F.log10((F.col("n") - DISCOUNT) / F.col("first_n") / F.col("chance")) - F.col("failure")).alias("gain"))
+    of_spelled = read.select("row", F.explode("spelled").alias("spelled")).join(gains, "spelled").select(
+        "row", F.lit(0).alias("known"), none.alias("base"), "gain")
+    rest = of_words.unionByName(of_pairs).unionByName(of_spelled).groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("gain").alias("gain"))
+    base = F.col("base") + F.coalesce("rare_base", none)
+    return read.drop("rare", "pairs", "spelled").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("arcs")).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("arcs") + F.coalesce("gain", none)).alias("score"))

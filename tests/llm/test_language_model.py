@@ -38,3 +38,23 @@ def test_arcs_and_failures_of_a_state_add_up_to_one():
                for i, p in enumerate(model.words)]
     rest = (1 - seen.sum()) * 10 ** model.failure[1]
     assert sum(after_a) + rest == pytest.approx(1)
+
+
+def test_scores_do_not_depend_on_the_size_of_the_automaton(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(["a", "b", "\u00e9", f"x{rng.randrange(12)} y{rng.randrange(3)}"]) for _ in range(rng.randrange(25)))) for i in range(90)]
+    docs = spark.createDataFrame([*rows, (90, None), (91, "a new pair")], "doc_id long, text string")
+    read = lambda t: ["", *(t or "").split(), ""]
+    known = [read(t) for i, t in rows if i < 60]
+    counts = Counter(w for t in known for w in t[1:])
+    pairs = {pair: n for pair, n in Counter(p for t in known for p in zip(t, t[1:])).items() if n > 1}
+    word = lambda w: (counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
+    share = {(h, w): (n - 0.75) / counts[h] for (h, w), n in pairs.items()}
+    failure = {h: (1 - sum(x for p, x in share.items() if p[0] == h)) / (1 - sum(word(p[1]) for p in share if p[0] == h)) for h in counts}
+    chance = lambda h, w: share.get((h, w)) or failure.get(h, 1) * word(w)
+    expected = {i: sum(math.log10(chance(*p)) for p in zip(read(t), read(t)[1:])) for i, t in [*rows, (90, None), (91, "a new pair")]}
+    for common, arcs in ((100, 1000), (5, 4), (2, 0)):
+        monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+        monkeypatch.setattr(language_model, "ARCS", arcs)
+        found = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 60")).collect()}
+        assert found == pytest.approx(expected)
