@@ -3,9 +3,10 @@
 Words that look disguised (digits or signs among letters, letters repeated three
 times or more, single letters set apart) are read as the output of a noisy channel.
 Each character may stand for several letters; Viterbi decoding over that lattice,
-under a letter model of the corpus's own words, restores the likeliest word. The
-restored text is scored by a lexicon of words and word beginnings that labelled
-toxic documents have and others lack.
+under a letter model of the corpus's own words, restores the likeliest word, or words
+where letters are set apart: there each gap may also part two words. The restored text
+is scored by a lexicon of words and word beginnings that labelled toxic documents have
+and others lack.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
 EDGES = ".,;:?!\"'()[]{}<>*_-&%#|"
 TRIPLE = re.compile(r"(\w)\1\1")
 SPACED = re.compile(r"(?<!\w)\w(?:[ ._*-]\w){3,}(?!\w)")
-LONGEST = 40  # longer tokens are keys or addresses, not words
 
 
 class Decoder:
@@ -48,26 +48,42 @@ class Decoder:
     def _cost(self, before: str, letter: str) -> float:
         return -math.log((self.trigrams.get(before + letter, 0) + 0.1) / (self.pairs.get(before, 0) + 4.0))
 
-    def _decode(self, token: str) -> str:
-        # one lattice column for each run of a character: once or, for doubled letters, twice
-        best = {"^^": (0.0, "")}
+    def _decode(self, token: str, spaced: bool = False) -> str:
+        """The likeliest word; with ``spaced`` words, as any two letters may be parted."""
+        # one lattice column for each run of a character: once or, for doubled letters, twice;
+        # a path is a cost and its letters as a chain
+        best: dict[str, tuple[float, tuple]] = {"^^": (0.0, ())}
         for run in re.finditer(r"(.)\1*", token):
             character, length = run[1], len(run[0])
             options = SIGNS.get(character, character if character.isalpha() else "")
             if not options:
                 continue  # a separator inside the word
             times = (length,) if length < 3 and character.isalpha() else (1, 2) if length > 1 else (1,)
-            column: dict[str, tuple[float, str]] = {}
-            for before, (cost, word) in best.items():
-                for letter in options:
-                    state, total = before, cost
-                    for n in range(1, max(times) + 1):
-                        total += self._cost(state, letter)
-                        state = state[1] + letter
-                        if n in times and total < column.get(state, (math.inf, ""))[0]:
-                            column[state] = (total, word + letter * n)
+            if spaced and length > 2:
+                times = (1, 2, 3, 4)[:length]  # two doubled letters may meet where words part
+            column: dict[str, tuple[float, tuple]] = {}
+            for letter in options:
+                layer = best
+                for n in range(1, max(times) + 1):
+                    after: dict[str, tuple[float, tuple]] = {}
+                    for before, (cost, path) in layer.items():
+                        state, total = before[1] + letter, cost + self._cost(before, letter)
+                        if total < after.get(state, (math.inf,))[0]:
+                            after[state] = (total, (path, letter))
+                        if spaced and (total := total + self._cost(state, "$")) < after.get("^^", (math.inf,))[0]:
+                            after["^^"] = (total, (path, letter + " "))
+                    layer = after
+                    if n in times:
+                        for state, found in after.items():
+                            if found[0] < column.get(state, (math.inf,))[0]:
+                                column[state] = found
             best = column
-        return min((cost + self._cost(state, "$"), word) for state, (cost, word) in best.items())[1]
+        path = min(((cost + (self._cost(state, "$") if state != "^^" else 0), path) for state, (cost, path) in best.items()), key=lambda x: x[0])[1]
+        letters = []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
 
 def restored_words(text: str, decoder: Decoder | None) -> set[str]:
@@ -76,9 +92,10 @@ def restored_words(text: str, decoder: Decoder | None) -> set[str]:
     found = {token.strip(EDGES) for token in set(text.split())}
     if decoder is None:
         return found
-    disguised = {w for w in found if len(w) <= LONGEST and (not w.isalpha() or TRIPLE.search(w)) and any(map(str.isalpha, w))}
-    disguised |= {re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text)}
-    return found | {decoder.decode(w) for w in disguised if 2 < len(w) <= LONGEST and any(map(str.isalpha, w))}
+    disguised = {w for w in found if (not w.isalpha() or TRIPLE.search(w)) and any(map(str.isalpha, w))}
+    runs = {re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text)}
+    found |= {decoder.decode(w) for w in disguised if len(w) > 2}
+    return found.union(*(decoder.decode(run, True).split() for run in runs if any(map(str.isalpha, run))))
 
 
 def entries(words: set[str]) -> set[str]:

@@ -1,6 +1,7 @@
 """Restoring disguised words and scoring texts made up for the test."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -26,3 +27,12 @@ def test_disguised_words_are_found_in_unseen_texts(spark):
 
 def test_decoder_keeps_clean_words():
     assert restored_words("A quiet, morning.", Decoder({"^^a": 5})) >= {"a", "quiet", "morning"}
+
+
+def test_words_are_told_apart_in_spaced_runs_of_any_length():
+    # insults made up for the test
+    known = "you are a stupid idiot and a fool with a small idle stone".split()
+    decoder = Decoder(Counter(padded[i:i + 3] for w in known * 50 for padded in ["^^" + w + "$"] for i in range(len(padded) - 2)))
+    assert restored_words("you are a s t u p i d fool", decoder) >= {"a", "stupid", "fool"}
+    assert "stupid" in restored_words("y o u a r e a s t u p i d i d i o t " + "a n d a f o o l " * 20, decoder)
+    assert "idiot" in restored_words("idi" + "o" * 60 + "t", decoder)
