@@ -1,6 +1,7 @@
 """Secrets in documents, with false positives removed by a random forest.
 
-Candidates are long runs of letters, digits and a few signs. Findings that are certain
+Candidates are long runs of letters, digits and a few signs, and whatever is assigned to
+a key named like a secret. Findings that are certain
 by their form (an issuer's prefix, a quoted value given to a key named like a
 secret) train the forest against tokens that are certain to be none; it then judges
 every candidate by length, character transitions, share of dictionary words, path
@@ -23,6 +24,11 @@ DICTIONARY_WORDS = 500
 VALUE = r"[A-Za-z0-9+/_\-]{16,}"
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]+)$"
 KEY_NAME = r"(?i)(secret|token|passw|api_?key|credential)"
+#: A key named like a secret, with its sign of assignment, and the value: in either quotes or up to a space.
+ASSIGNED = (KEY_NAME.replace("(secret", "((?:secret") + r"""[\w.\-]*+["'\]]*+\s*+(?:=>|:=|[=:])\s*+["']?)"""
+            r"""(?:(?<=")((?:[^"\\\r\n]++|\\.)++)"|(?<=')((?:[^'\\\r\n]++|\\.)++)'|(?<!["'])([^\s"'](?:\S*[^\s,;."'])?))""")
+#: Assigned values that are settings and no secrets.
+SETTING = r"(?i)^(true|false|null|none|yes|no|[0-9.,]{1,6})$"
 FEATURES = {
     "f_length": "length(value)",
     "f_digits": "regexp_count(value, '[0-9]') / length(value)",
@@ -34,12 +40,27 @@ FEATURES = {
 }
 
 
+def assigned_values(docs: DataFrame) -> DataFrame:
+    """Values assigned to keys named like a secret that are short or hold other signs.
+
+    Columns are those of :func:`candidates`; ``place`` counts the assignments of the text
+    and ``part`` is -1.
+    """
+    group = lambda i: F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(i))
+    found = docs.where(F.col("text").rlike(ASSIGNED)).select(
+        "doc_id", F.posexplode(F.arrays_zip(*[group(i).alias(name) for i, name in enumerate(("before", "double", "single", "bare"), 1)])).alias("place", "a"))
+    return found.select("doc_id", "place", F.lit(-1).alias("part"), "a.before", F.concat("a.double", "a.single", "a.bare").alias("value")
+                        ).where(~F.col("value").rlike(f"^{VALUE}$"))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every long value of each text, with what stands before it.
+    """Every long value of each text and every one assigned to a key named like a secret,
+    with what stands before it.
 
     Returns ``doc_id``, ``place`` (word number), ``part`` (number within the word),
     ``before`` (two words and the start of this one, or the value before in the same
-    word and what parts them) and ``value``.
+    word and what parts them) and ``value``; see :func:`assigned_values` for values that are
+    not long runs.
     """
     words = docs.where("text is not null").select("doc_id", F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.length(F.get("words", i)) >= 16)
@@ -50,13 +71,15 @@ def candidates(docs: DataFrame) -> DataFrame:
                                F.posexplode(F.regexp_extract_all("w.word", F.lit(VALUE), F.lit(0))).alias("part", "value"),
                                F.regexp_extract_all("w.word", F.lit(VALUE), F.lit(0)).alias("values"))
     earlier = F.coalesce(F.get("values", F.col("part") - 1), "earlier")
-    return values.select("doc_id", "place", "part", F.concat(earlier, F.get("between", "part")).alias("before"), "value")
+    long_values = values.select("doc_id", "place", "part", F.concat(earlier, F.get("between", "part")).alias("before"), "value")
+    return long_values.unionByName(assigned_values(docs))
 
 
 def certain_label() -> Column:
-    """1 for findings that are secrets by their form, 0 for plain words, else null."""
+    """1 for findings that are secrets by their form, 0 for plain words and settings, else null."""
     named = F.col("before").rlike(KEY_NAME) & F.col("value").rlike("[0-9]")
-    return F.when(F.col("value").rlike(ISSUED) | named, 1.0).when(~F.col("value").rlike("[0-9]"), 0.0)
+    long_run = F.when(F.col("value").rlike(ISSUED) | named, 1.0).when(~F.col("value").rlike("[0-9]"), 0.0)
+    return F.when(F.col("value").rlike(f"^{VALUE}$"), long_run).when(F.col("value").rlike(SETTING), 0.0)
 
 
 def find_secrets(docs: DataFrame, label: Column | None = None) -> DataFrame:

@@ -19,3 +19,15 @@ def test_secrets_are_told_from_long_words(spark):
     assert secret == {i for i in range(200) if i % 2} | {500, 504}
     assert {r.doc_id for r in found if not r.secret} >= {503}
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_assigned_values_of_any_length_and_signs_are_judged(spark):
+    rng = random.Random(5)
+    hexed = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    rows = [(i, "the password=" + hexed(i)[:rng.randrange(16, 40)] if i % 2 else "an extraordinarily" + "long" * rng.randrange(5) + " word, max_tokens=512") for i in range(200)]
+    made_up = {300: ('password="hunter2024"', "hunter2024"), 301: ("DB_PASSWORD=Xk9$mQ2!vLp8@wRt5#zN", "Xk9$mQ2!vLp8@wRt5#zN"),
+               302: ("api_key : 'q7 w8-e9', next", "q7 w8-e9"), 303: ("my password: s3cr3t!x.", "s3cr3t!x")}
+    found = find_secrets(spark.createDataFrame(rows + [(i, text) for i, (text, _) in made_up.items()], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.digest) for r in found if r.doc_id >= 300 and r.secret} == {
+        (i, hashlib.sha256(value.encode()).hexdigest()) for i, (_, value) in made_up.items()}
+    assert not any(r.secret for r in found if r.doc_id < 200 and r.doc_id % 2 == 0)
