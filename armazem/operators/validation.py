@@ -86,6 +86,24 @@ def staging_validation(table: str, feed: DataFrame, key: str | None = None) -> D
     return out.distinct().select(F.lit(table).alias("tabela"), "source_file", "chave", "regra")
 
 
+def judged_records(table: str, feed: DataFrame) -> DataFrame:
+    """One row per (file, key): a record's values, earliest load time and broken rules.
+
+    The rules are those of :func:`staging_validation`, all found in one aggregate. Where
+    ``regras`` is empty, every copy of the record is equal and passes; otherwise the
+    values are those of one of the rejected rows.
+    """
+    key = FEED_KEYS[table]
+    rules = row_rules(table, feed)
+    values = F.struct(*_values(feed, key))
+    by_key = feed.groupBy("source_file", key).agg(
+        F.min(values).alias("lo"), F.max(values).alias("hi"), F.min("dt_carga").alias("dt_carga"),
+        *[F.max(broken).alias(name) for name, broken in rules])
+    broken = [F.when(F.col(name), F.lit(name)) for name, _ in rules]
+    broken.append(F.when(~F.col("lo").eqNullSafe(F.col("hi")), F.lit("CONFLICT")))
+    return by_key.select(key, "lo.*", "dt_carga", "source_file", F.array_compact(F.array(*broken)).alias("regras"))
+
+
 def rejected_keys(rejections: DataFrame) -> DataFrame:
     """Distinct (source_file, chave) with at least one rejection."""
     return rejections.select("source_file", "chave").distinct()

@@ -25,10 +25,13 @@ from armazem.operators.validation import (
     ConstraintViolation, constraint_violations, distinct_sales, refuse_if_violated,
     staging_validation as _validate,
 )
-from armazem.plans.loads import StagedFeed, Warehouse, appended_facts, daily_load, history_load
+from armazem.plans.aftercare import loaded_period
+from armazem.plans.catchup import reconciliation
+from armazem.plans.loads import Warehouse, daily_load, history_load
+from armazem.plans.staging import StagedFeed
 from armazem.session import new_run_dir
 from armazem.sources.store import SnapshotStore
-from armazem.sources.tables import Tables, literal_frame, table_path
+from armazem.sources.tables import Tables, literal_frame
 
 FIRST_CUSTOMER_FILE = "clientes_20240301.csv"
 LOG_NOW = dt.datetime(2024, 3, 22, 0, 0, 0)
@@ -158,62 +161,48 @@ def supplier_history_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return _history(spark, warehouse_dir, SUPPLIER)
 
 
-_LOADS: dict = {}
-
-
-def run_daily_load(spark: SparkSession, warehouse_dir: str, **options):
+def run_daily_load(spark: SparkSession, warehouse_dir: str, state_dir: str | None = None, **options):
     """Run the nightly load over a warehouse folder's feeds.
 
-    The reports built on the load (days, appended facts, reconciliation) share one
-    run: within a session it is reused while the tables' rows stay the same.
+    ``state_dir`` is the folder that keeps the loaded warehouse. A load into a folder
+    that an earlier or a stopped load used continues from its last commit; by default
+    every load begins in a new folder.
     """
-    rows = [spark.read.parquet(table_path(warehouse_dir, name))
-            .agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
-            for name in (*FEED_TABLES, *(e.dimension for e in ENTITIES), FACT, LOG)]
-    cache_key = (id(spark), warehouse_dir, tuple(map(tuple, rows)), tuple(sorted(options.items())))
-    cached = _LOADS.get(cache_key)
-    if cached is not None and cached[0] is spark:
-        return cached[1]
     t = _tables(spark, warehouse_dir)
     feeds = {name: t[name] for name in FEED_TABLES}
     start = Warehouse(_dims(t), t[FACT], t[LOG])
-    store = SnapshotStore(spark, new_run_dir(spark, "daily-load"))
-    result = daily_load(spark, feeds, start, store, **options)
-    _LOADS[cache_key] = (spark, result)
-    return result
+    return daily_load(spark, feeds, start, SnapshotStore(spark, state_dir or new_run_dir(spark, "daily-load")), **options)
 
 
 DAY_SCHEMA = ("load_date date, facts_loaded bigint, active_customers bigint, "
               "total_facts bigint, status string")
-RECONCILIATION_SCHEMA = ("source_file string, received bigint, rejected bigint, present bigint, "
-                         "unmatched bigint, loaded bigint")
-
-
 def day_report(spark: SparkSession, result) -> DataFrame:
     rows = [(d.load_date, d.facts_loaded, d.active_customers, d.total_facts, d.status)
             for d in result.days]
     return literal_frame(spark, rows, DAY_SCHEMA)
 
 
-def reconciliation_report(spark: SparkSession, result) -> DataFrame:
-    rows = [(f.source_file, f.received, f.rejected, f.present, f.unmatched, f.loaded)
-            for d in result.days for f in d.files]
-    return literal_frame(spark, rows, RECONCILIATION_SCHEMA)
-
-
 def daily_warehouse_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """One row per feed day: facts loaded, current customers, all facts, status."""
     return day_report(spark, run_daily_load(spark, warehouse_dir))
 
 
+def second_day_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The nightly load as one separate run per day: rows found, added, closed and left per table."""
+    result = run_daily_load(spark, warehouse_dir, separate=True)
+    rows = [(d.load_date, c.table, c.before, c.added, c.closed, c.after) for d in result.days for c in d.changes]
+    return literal_frame(spark, rows, "load_date date, tabela string, linhas_antes bigint, novas bigint, "
+                                      "fechadas bigint, linhas_depois bigint")
+
+
 def sales_fact_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The fact rows appended by the nightly load of every sales file."""
-    return appended_facts(run_daily_load(spark, warehouse_dir))
+    """The fact rows appended from all sales files, taken in one pass."""
+    return loaded_period(spark, warehouse_dir).appended
 
 
 def feed_reconciliation(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per sales file: distinct sales received, rejected, present, unmatched, loaded."""
-    return reconciliation_report(spark, run_daily_load(spark, warehouse_dir))
+    return reconciliation(loaded_period(spark, warehouse_dir))
 
 
 def log_retention(spark: SparkSession, warehouse_dir: str, now: dt.datetime = LOG_NOW,

@@ -55,7 +55,7 @@ def test_merge_and_keying_probe_dimensions_without_shuffling_them(spark, sf001):
     from armazem.model import CUSTOMER
     from armazem.operators import facts as FA
     from armazem.operators.scd2 import merge_batch
-    from armazem.plans.loads import StagedFeed
+    from armazem.plans.staging import StagedFeed
     from armazem.sources.store import SnapshotStore
 
     feed = spark.read.parquet(f"{sf001}/feed_cliente.parquet")
