@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from armazem.functions.expressions import timestamp_literal
 from armazem.model import FEED_SCHEMAS, STAMPS
+from armazem.sources.csv import READ_OPTIONS
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
                "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
@@ -38,3 +39,27 @@ def read_feed_files(spark: SparkSession, paths: str | list[str], table: str,
         F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     stamped = raw.select("*", when.alias("dt_carga"), name.alias("source_file"))
     return stamped.select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMAS[table].fields])
+
+
+#: Holds the text of a record that does not fit the declared columns, NULL for all others.
+DAMAGED = "registro_danificado"
+
+
+def read_delivery(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read delivered CSV files that carry all of the feed's columns, stamps included.
+
+    An empty field is NULL and a quoted empty field the empty text; line breaks, quotes and
+    spaces stay as sent. A record that can't be read in the declared types is kept as text in
+    ``DAMAGED`` with the ``source_file`` that the other records of its file name; a file
+    is parsed by one task, and the files side by side.
+    """
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in FEED_SCHEMAS[table].fields])
+    options = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGED, "lineSep": "\n",
+               "recursiveFileLookup": "true", "columnPruning": "false",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(DAMAGED, T.StringType())])).options(**options) \
+        .csv(folder).withColumn("_path", F.col("_metadata.file_path"))
+    names = rows.where(F.col(DAMAGED).isNull()).groupBy("_path").agg(F.max("source_file").alias("_name"))
+    sent = rows.join(F.broadcast(names), "_path", "left")
+    stamp = F.when(F.col(DAMAGED).isNull(), F.col("source_file")).otherwise(F.col("_name"))
+    return sent.withColumn("source_file", stamp).select(*schema.fieldNames(), DAMAGED)
