@@ -5,19 +5,25 @@ Every function takes ``(spark, sf_dir)`` and reads the whole ``documents`` table
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm import passages
 from armazem.llm.contamination import find_benchmark
 from armazem.llm.language_model import score_texts
+from armazem.llm.manifest import prove, row_digest
 from armazem.llm.near_duplicates import near_duplicates
 from armazem.llm.quality_rules import passes, rule_ledger
 from armazem.llm.rule_ensemble import score_quality
 from armazem.llm.secrets import find_secrets
 from armazem.llm.shard_tree import shard_documents
 from armazem.llm.source_mix import mix_sources, word_count
+from armazem.llm.token_files import ids_checksum, read_tokens, write_tokens
 from armazem.llm.toxicity import score_toxicity
+from armazem.llm.whitening import whiten
+from armazem.session import new_run_dir
 from armazem.sources.tables import read_table
 
 
@@ -99,3 +105,32 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
     return score_texts(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A digest and a proof per document; half of them are checked against texts without line breaks."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = row_digest(*fields, F.col("text"))
+    tampered = row_digest(*fields, F.replace(F.col("text"), F.lit("\n"), F.lit("")))
+    found = F.when(_remainder(2) == 0, tampered).otherwise(leaf)
+    return prove(read_table(spark, sf_dir, "documents"), "source", "doc_id", leaf, found) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one row per component."""
+    rows, model = whiten(read_table(spark, sf_dir, "embeddings"), "embedding", 32)
+    explained = model.explained.tolist() if model else []
+    each = rows.select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(F.array(*map(F.lit, explained)).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def token_files(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of all documents, written as ORC files and read back: where each begins and a checksum."""
+    folder = new_run_dir(spark, "tokens")
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_tokens(read_table(spark, sf_dir, "documents"), file, 2, folder)
+    return ids_checksum(read_tokens(spark, folder))
