@@ -24,6 +24,8 @@ SLICE_BYTES = 16 << 20
 #: A full stop or comma behind a letter: always a token of its own.
 ENDING = r"([a-zà-öø-ÿ])([.,])"
 ORC = {"orc.bloom.filter.columns": "doc_id", "orc.row.index.stride": "10000", "orc.create.index": "true", "compression": "zstd"}
+#: Words encoded in one call, and a character between them that text hardly holds.
+WORDS, GAP = 20_000, "\x00"
 SCHEMA = "doc_id bigint, part int, first bigint, n_tokens bigint, ids array<int>"
 
 
@@ -39,25 +41,42 @@ class Encoder:
 
         self.tokenizer, self.end = Tokenizer.from_str(definition), end_id
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        self.gap = self._ids(GAP)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words one after the other, and how many each has.
+
+        They are encoded as one text with GAP between them; words that hold GAP, alone.
+        """
+        plain = pc.invert(pc.match_substring(words, GAP))
+        if len(self.gap) != 1 or not pc.all(plain).as_py():
+            each = [self._ids(word) for word in words.to_pylist()]
+            return np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
+        ids = self._ids(f" {GAP} ".join(words.to_pylist()))
+        gaps = np.flatnonzero(ids == self.gap[0])
+        sizes = np.diff(gaps, prepend=-1, append=len(ids)) - 1
+        return np.delete(ids, gaps), sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one text after the other, each closed by the end id, and where texts begin and stop."""
         plain = pc.replace_substring_regex(pc.ascii_lower(texts.cast(pa.large_string())), ENDING, r"\1 \2")
         words = pc.ascii_split_whitespace(plain)
-        flat = words.flatten().dictionary_encode()
-        found = self.tokenizer.encode_batch_fast(flat.dictionary.to_pylist(), add_special_tokens=False)
-        known = [word.ids for word in found] + [[self.end]]
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
-        ids = np.fromiter((i for word in known for i in word), np.int32, int(sizes.sum()))
-        begins = np.cumsum(sizes) - sizes
+        flat, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy() - words.offsets[0].as_py()
+        del plain, words
+        parts = [self._words(flat.dictionary.slice(i, WORDS)) for i in range(0, len(flat.dictionary), WORDS)]
+        ids = np.concatenate([part for part, _ in parts] + [np.array([self.end], np.int32)])
+        sizes = np.concatenate([part for _, part in parts] + [np.array([1])]).astype(np.int32)
+        begins = (np.cumsum(sizes) - sizes).astype(np.int32)
         # The end id is one more word behind each text.
-        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        order = np.insert(flat.indices.to_numpy(), bounds[1:], len(known) - 1)
+        order = np.insert(flat.indices.to_numpy(), bounds[1:], len(sizes) - 1)
         lengths = sizes[order]
-        stops = np.cumsum(lengths)
-        places = np.arange(stops[-1] if len(stops) else 0) + np.repeat(begins[order] - stops + lengths, lengths)
-        texts_end = bounds[1:] + np.arange(1, len(bounds))
-        return ids[places], np.append(0, stops[texts_end - 1])
+        stops = np.cumsum(lengths, dtype=np.int64)
+        places = np.repeat((begins[order] - stops + lengths).astype(np.int32), lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        return ids[places], np.append(0, stops[bounds[1:] + np.arange(len(bounds) - 1)])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

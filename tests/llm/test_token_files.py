@@ -14,7 +14,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(T, "SMALL_BYTES", 5_000)
     monkeypatch.setattr(T, "SLICE_BYTES", 2_000)
-    texts = [None, "", " \n\t ", "It's 'S isn't", "a.b,c ., d..", "İ. ÀÉ. é́\ne", "x\x85y\x1cz w", "<|endoftext|>a", "word. Word, WORD " * 900, "😀 a😀b."]
+    texts = [None, "", " \n\t ", "It's 'S isn't", "a.b,c ., d..", "İ. ÀÉ. é́\ne", "x\x85y\x1cz w", "<|endoftext|>a", "word. Word, WORD " * 900, "😀 a😀b.", "a\x00b \x00 c"]
     rows = [(100 - i, text, "clash") for i, text in enumerate(texts * 3)] + [(None, "no id", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(4)
     folder = str(tmp_path / "tokens")
