@@ -22,7 +22,7 @@ FILE_BYTES, SMALL_BYTES = 256 << 20, 16 << 20
 #: Text bytes that a task encodes at once.
 SLICE_BYTES = 16 << 20
 #: A full stop or comma behind a letter: always a token of its own.
-ENDING = r"([a-zà-öø-ÿ])([.,])"
+ENDING = r"([A-Za-zÀ-ÖØ-Þà-öø-ÿ])([.,])"
 ORC = {"orc.bloom.filter.columns": "doc_id", "orc.row.index.stride": "10000", "orc.create.index": "true", "compression": "zstd"}
 #: Words encoded in one call, and a character between them that text hardly holds.
 WORDS, GAP = 20_000, "\x00"
@@ -62,8 +62,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one text after the other, each closed by the end id, and where texts begin and stop."""
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts.cast(pa.large_string())), ENDING, r"\1 \2")
-        words = pc.ascii_split_whitespace(plain)
+        # The first step copies the texts, as ascii_lower misreads slices of an array.
+        plain = pc.replace_substring_regex(texts.cast(pa.large_string()), ENDING, r"\1 \2")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(plain))
         flat, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy() - words.offsets[0].as_py()
         del plain, words
         parts = [self._words(flat.dictionary.slice(i, WORDS)) for i in range(0, len(flat.dictionary), WORDS)]

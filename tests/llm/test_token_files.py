@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from armazem.llm import token_files as T
@@ -31,6 +32,16 @@ def test_round_trip(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, T.ids_checksum(tokens).collect()), key=lambda r: r[1]) == want
 
 
+def test_a_slice_of_an_array_is_read_from_its_start():
+    with open(FILE, encoding="utf-8") as f:
+        encoder = T.Encoder(f.read(), 2)
+    texts = pa.array(["Some words.", "MORE words, é", "", "last"])
+    for start in range(4):
+        ids, bounds = encoder.encode(texts.slice(start))
+        fresh, same = encoder.encode(pa.array(texts.to_pylist()[start:]))
+        assert ids.tolist() == fresh.tolist() and bounds.tolist() == same.tolist()
+
+
 def test_no_documents(spark, tmp_path):
     T.write_tokens(spark.createDataFrame([], "doc_id long, text string"), FILE, 2, str(tmp_path / "none"))
     assert T.read_tokens(spark, str(tmp_path / "none")).count() == 0
