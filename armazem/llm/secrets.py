@@ -1,11 +1,11 @@
 """Secrets in documents, with false positives removed by a random forest.
 
 Candidates are long runs of letters, digits and a few signs, and whatever is assigned to
-a key named like a secret. Findings that are certain
-by their form (an issuer's prefix, a quoted value given to a key named like a
-secret) train the forest against tokens that are certain to be none; it then judges
-every candidate by length, character transitions, share of dictionary words, path
-characters and neighbouring words.
+a key named like a secret. Findings that are certain by their form (an issuer's prefix, a
+quoted value given to a key named like a secret) train the forest against findings that
+are certain to be none (plain words, UUIDs, links, digests and commit ids). It then judges
+every other candidate by length, character transitions, share of dictionary words, path
+characters and neighbouring words; what is certain keeps its verdict.
 """
 
 from __future__ import annotations
@@ -20,12 +20,19 @@ from armazem.session import new_run_dir
 
 #: Labelled findings that the forest is trained on, at most.
 SAMPLE = 20_000
-DICTIONARY_WORDS = 500
+#: A word belongs to the dictionary if it makes up this share of all words, and occurs this often.
+COMMON_SHARE, COMMON_TIMES = 1e-6, 3
 VALUE = r"[A-Za-z0-9+/_\-]{16,}"
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]+)$"
-KEY_NAME = r"(?i)(secret|token|passw|api_?key|credential)"
+KEY_NAME = r"(?i)(secret|token(?!i[sz])|passw|api_?key|credential)"
+#: What digests and ids that are no secrets are called, up to one word before them.
+PUBLIC_NAME = r"(?i)(sha-?\d*|md5|checksum|digest|hash|fingerprint|etag|commit|revision|blob|uuid|guid)\W*(\w+\W+)?$"
+UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+LINK = r"(?i)\b[a-z][a-z0-9+.]*://"
+#: The end of a key named like a secret, its sign of assignment and an opening quote.
+QUOTED = KEY_NAME + r"""[\w.\-]*["'\]]*\s*(=>|:=|[=:])\s*["']$"""
 #: A key named like a secret, with its sign of assignment, and the value: in either quotes or up to a space.
-ASSIGNED = (KEY_NAME.replace("(secret", "((?:secret") + r"""[\w.\-]*+["'\]]*+\s*+(?:=>|:=|[=:])\s*+["']?)"""
+ASSIGNED = (KEY_NAME.replace("(secret", "((?:secret", 1) + r"""[\w.\-]*+["'\]]*+\s*+(?:=>|:=|[=:])\s*+["']?)"""
             r"""(?:(?<=")((?:[^"\\\r\n]++|\\.)++)"|(?<=')((?:[^'\\\r\n]++|\\.)++)'|(?<!["'])([^\s"'](?:\S*[^\s,;."'])?))""")
 #: Assigned values that are settings and no secrets.
 SETTING = r"(?i)^(true|false|null|none|yes|no|[0-9.,]{1,6})$"
@@ -33,9 +40,11 @@ FEATURES = {
     "f_length": "length(value)",
     "f_digits": "regexp_count(value, '[0-9]') / length(value)",
     "f_transitions": "regexp_count(value, '[a-z](?=[0-9A-Z])|[A-Z](?=[0-9a-z])|[0-9](?=[A-Za-z])') / length(value)",
-    "f_dictionary": "1 - length(regexp_replace(lower(value), dictionary, '')) / length(value)",
+    "f_hex": "cast(value rlike '^[0-9a-fA-F-]+$' as int)",
+    "f_dictionary": "coalesce(covered, 0) / length(value)",
     "f_path": "regexp_count(concat(before, value), '[/.]')",
-    "f_named": "cast(before rlike '(?i)(secret|token|passw|api_?key|credential)' as int)",
+    "f_named": f"cast(before rlike r'{KEY_NAME}' as int)",
+    "f_public": f"cast(before rlike r'{PUBLIC_NAME}' as int)",
     "f_assigned": "cast(before rlike '[=:]\\\\W*$' as int)",
 }
 
@@ -76,10 +85,34 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def certain_label() -> Column:
-    """1 for findings that are secrets by their form, 0 for plain words and settings, else null."""
-    named = F.col("before").rlike(KEY_NAME) & F.col("value").rlike("[0-9]")
-    long_run = F.when(F.col("value").rlike(ISSUED) | named, 1.0).when(~F.col("value").rlike("[0-9]"), 0.0)
-    return F.when(F.col("value").rlike(f"^{VALUE}$"), long_run).when(F.col("value").rlike(SETTING), 0.0)
+    """1 for findings that are secrets by their form, 0 for those that are none, else null.
+
+    None are plain words, settings, UUIDs, parts of links, and hexadecimal values that are
+    called a digest or a commit. Secrets are values with an issuer's prefix, values in quotes
+    given to a key named like a secret, and long values with digits after such a name.
+    """
+    before, value = F.col("before"), F.col("value")
+    link = value.rlike("^" + LINK[6:]) | before.rlike(LINK + r"\S*$")
+    public = value.rlike(UUID) | link | (value.rlike("^[0-9a-fA-F]{7,}$") & before.rlike(PUBLIC_NAME))
+    long_run, digits = value.rlike(f"^{VALUE}$"), value.rlike("[0-9]")
+    return (F.when(value.rlike(ISSUED), 1.0).when(public | value.rlike(SETTING), 0.0).when(before.rlike(QUOTED), 1.0)
+            .when(long_run & digits & before.rlike(KEY_NAME), 1.0).when(long_run & ~digits, 0.0))
+
+
+def dictionary_cover(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """For each distinct ``value``, how many of its letters are common words of the corpus.
+
+    A value's words are its runs of letters, parted where a capital follows a small letter.
+    Common words are chosen by their frequency over all documents and joined by word.
+    """
+    word = r"^\p{L}{2,}$"
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where(F.col("word").rlike(word))
+    counted = words.groupBy("word").agg(F.count("*").alias("n"))
+    total = counted.agg(F.sum("n").alias("total"))  # one row
+    common = counted.join(F.broadcast(total), F.col("n") >= F.greatest(F.lit(COMMON_TIMES), F.col("total") * COMMON_SHARE)).select("word")
+    pieces = values.select("value").distinct().select("value", F.explode(
+        F.regexp_extract_all("value", F.lit(r"\p{Lu}*\p{Ll}+|\p{Lu}+"), F.lit(0))).alias("word")).withColumn("word", F.lower("word"))
+    return pieces.join(common, "word").groupBy("value").agg(F.sum(F.length("word")).alias("covered"))
 
 
 def find_secrets(docs: DataFrame, label: Column | None = None) -> DataFrame:
@@ -88,18 +121,18 @@ def find_secrets(docs: DataFrame, label: Column | None = None) -> DataFrame:
     Returns ``doc_id``, ``place`` and ``part`` (see :func:`candidates`), the first four
     characters as ``hint``, a ``digest`` of the value, ``score`` and ``secret``. ``label``
     marks findings already judged (an expression over ``before`` and ``value``); by
-    default :func:`certain_label`. Null and empty texts have no candidates. Without
-    findings of both labels nothing is removed: every score is 1.
+    default :func:`certain_label`. Null and empty texts have no candidates. Findings with a
+    label keep it as their verdict. Without findings of both labels the forest removes
+    nothing: every score is 1.
     """
     folder = new_run_dir(docs.sparkSession, "secrets")
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word rlike '^[a-z]{2,}$'")
-    common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
-    dictionary = "|".join(sorted((row.word for row in common), key=len, reverse=True)) or "(?!)"
-    found = candidates(docs).withColumn("dictionary", F.lit(dictionary)).withColumn(
-        "label", certain_label() if label is None else label)
-    found.select("doc_id", "place", "part", "value", "label", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
-                 ).write.parquet(folder)
-    found = docs.sparkSession.read.parquet(folder)
+    found = candidates(docs).withColumn("label", certain_label() if label is None else label)
+    found.write.parquet(f"{folder}/candidates")
+    found = docs.sparkSession.read.parquet(f"{folder}/candidates")
+    found.join(dictionary_cover(docs, found), "value", "left").select(
+        "doc_id", "place", "part", "value", "label", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
+    ).write.parquet(f"{folder}/features")
+    found = docs.sparkSession.read.parquet(f"{folder}/features")
     chosen = found.where("label is not null")
     # half of the sample for each label, chosen by a hash of the value
     known = [chosen.where(F.col("label") == x).orderBy(F.xxhash64("value"), "doc_id", "place", "part").limit(SAMPLE // 2) for x in (0.0, 1.0)]
@@ -114,4 +147,4 @@ def find_secrets(docs: DataFrame, label: Column | None = None) -> DataFrame:
             for path, value in tree:
                 score = score + F.when(holds(path, names), F.lit(value / len(trees))).otherwise(F.lit(0.0))
     return found.select("doc_id", "place", "part", F.left("value", F.lit(4)).alias("hint"), F.sha2("value", 256).alias("digest"),
-                        score.alias("score")).withColumn("secret", F.col("score") >= 0.5)
+                        F.coalesce("label", score).alias("score")).withColumn("secret", F.col("score") >= 0.5)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+from armazem.llm import secrets
 from armazem.llm.secrets import find_secrets
 
 
@@ -31,3 +32,23 @@ def test_assigned_values_of_any_length_and_signs_are_judged(spark):
     assert {(r.doc_id, r.digest) for r in found if r.doc_id >= 300 and r.secret} == {
         (i, hashlib.sha256(value.encode()).hexdigest()) for i, (_, value) in made_up.items()}
     assert not any(r.secret for r in found if r.doc_id < 200 and r.doc_id % 2 == 0)
+
+
+def test_public_values_are_no_secrets_and_passwords_need_no_digit(spark):
+    rng = random.Random(6)
+    hexed = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    rows = [(i, "the password=" + hexed(i)[:20] + " and otherwise" if i % 2 else "an extraordinarily" + "long" * rng.randrange(5) + " word") for i in range(200)]
+    public = [f"sha256 {hexed(1)}", f"tokenizer checksum {hexed(2)}", f"md5: {hexed(3)[:32]}", f"commit {hexed(4)[:40]} fixes it",
+              f"id {hexed(5)[:8]}-{hexed(5)[:4]}-4{hexed(5)[:3]}-a{hexed(5)[:3]}-{hexed(5)[:12]}", "passwords: https://example.test/reset/2024",
+              f"see https://example.test/token/{hexed(6)[:24]}/page"]
+    private = ['password="CorrectHorseBatteryStaple"', 'password="correct horse battery"', "'api_key': 'abcdefghijklmnopqrstuvwx'", f"token = '{hexed(7)[:40]}'"]
+    rows += [(300 + i, text) for i, text in enumerate(public)] + [(400 + i, text) for i, text in enumerate(private)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.secret and r.doc_id >= 300} == {400, 401, 402, 403}
+    assert {r.doc_id for r in found if r.secret and r.doc_id < 300} == {i for i in range(200) if i % 2}
+
+
+def test_dictionary_words_are_found_in_values(spark):
+    docs = spark.createDataFrame([("über lange Wörter " * 3,), (None,)], "text string")
+    values = spark.createDataFrame([("LangeWörter99über",), ("xqzLange",), ("12345",)], "value string")
+    assert {r.value: r.covered for r in secrets.dictionary_cover(docs, values).collect()} == {"LangeWörter99über": 15, "xqzLange": 5}
