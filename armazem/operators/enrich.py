@@ -195,11 +195,21 @@ def compute_cuts(sales: DataFrame, series: tuple[str, ...] = SERIES, **options)
     else:
         cuts = {s: exact_cuts(rows, column, probs, n=counts[s], **options)
                 for s, (column, probs) in by_sale.items()}
+    limit = options.get("exact_limit", DEFAULT_EXACT_LIMIT)
+
+    def saved(totals: DataFrame, n: int) -> DataFrame:
+        """Many totals are ranked in several passes; they are written so that each doesn't add up the sales again."""
+        if n <= limit:
+            return totals
+        path = new_run_dir(totals.sparkSession, "totals")
+        totals.write.parquet(path)
+        return totals.sparkSession.read.schema(totals.schema).parquet(path)
+
     if "seller" in series:
-        cuts["seller"] = exact_cuts(seller_totals(sales), "total_vendas_vendedor", SELLER_PROBS,
+        cuts["seller"] = exact_cuts(saved(seller_totals(sales), counts["seller"]), "total_vendas_vendedor", SELLER_PROBS,
                                     n=counts["seller"], **options)
     if "tier" in series:
-        cuts["tier"] = exact_cuts(customer_totals(sales), "total_vendas_cliente", TIER_PROBS,
+        cuts["tier"] = exact_cuts(saved(customer_totals(sales), counts["tier"]), "total_vendas_cliente", TIER_PROBS,
                                   n=counts["tier"], **options)
     return Cuts(**cuts)
 

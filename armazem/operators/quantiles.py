@@ -6,21 +6,23 @@ sorted non-NULL values (the rule of pandas and of Spark's ``percentile``).
 Spark's ``percentile`` keeps a value -> count map and merges it in one task, so
 its memory grows with the number of distinct values. :func:`exact_quantiles`
 uses it only while the input is at most ``exact_limit`` rows. Above that it
-narrows each wanted rank to a bracket of values with ``percentile_approx``
-(rank error ``n / accuracy``), counts exactly how many values lie below the
-bracket, and repeats inside the bracket until it holds at most ``exact_limit``
-rows; the values in the final bracket are counted per distinct value and the
-wanted ranks read off a running sum. Every pass is a distributed aggregate;
-only a few scalars per quantile reach the driver.
+narrows the wanted ranks to brackets of values with ``percentile_approx``
+(rank error ``n / accuracy``), counts exactly how many values lie below each
+bracket, and repeats inside the brackets until each holds at most ``exact_limit``
+rows; the values in the final brackets are counted per distinct value and the
+wanted ranks read off running sums. Every pass is a distributed aggregate that
+serves all ranks, so more cut points need no more passes; only a few scalars per
+quantile reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_EXACT_LIMIT = 2_000_000
@@ -35,43 +37,68 @@ def _interpolate(position: float, lower_value: float, upper_value: float) -> flo
     return (upper - position) * lower_value + (position - lower) * upper_value
 
 
-def _value_at_rank(values: DataFrame, n: int, rank: int, exact_limit: int,
-                   accuracy: int) -> float:
-    """The value at 0-based ``rank`` of the sorted column ``v`` of ``values``."""
-    bracket, below = values, 0
-    while n > exact_limit:
-        local = rank - below
-        eps = n // accuracy + 1
-        lo_p = max(0.0, (local - 2 * eps) / (n - 1))
-        hi_p = min(1.0, (local + 2 * eps) / (n - 1))
-        bounds = bracket.agg(F.percentile_approx("v", [lo_p, hi_p], accuracy)).first()[0]
-        lo, hi = float(bounds[0]), float(bounds[1])
-        stats = bracket.agg(F.count_if(F.col("v") < lo).alias("below"),
-                            F.count_if(F.col("v") <= hi).alias("upto")).first()
-        if stats["below"] > local:  # the sketch overshot: open the lower end
-            lo = bracket.agg(F.min("v")).first()[0]
-            stats = {"below": 0, "upto": stats["upto"]}
-        if stats["upto"] <= local:  # the sketch undershot: open the upper end
-            hi = bracket.agg(F.max("v")).first()[0]
-            stats = {"below": stats["below"], "upto": n}
-        if lo == hi:  # the rank falls in a run of one repeated value
-            return lo
-        size = stats["upto"] - stats["below"]
-        if size >= n:  # no progress; finish on the whole bracket
-            break
-        bracket = bracket.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        below += stats["below"]
-        n = size
-    return _rank_in_small_set(bracket, rank - below)
-
-
-def _rank_in_small_set(values: DataFrame, rank: int) -> float:
-    """The value at 0-based ``rank`` of a bracket, by counts per distinct value."""
-    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    running = counted.withColumn(
-        "upto", F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
-    row = running.where(F.col("upto") > rank).orderBy("v").select("v").first()
-    return float(row[0])
+@dataclass(frozen=True)
+class _Bracket:
+    """Values from ``lo`` to ``hi``; ``below`` and ``upto`` rows are less, and at most ``hi``."""
+
+    lo: float
+    hi: float
+    below: int
+    upto: int
+    ranks: tuple[int, ...]
+
+    @property
+    def size(self) -> int:
+        return self.upto - self.below
+
+    def holds(self) -> Column:
+        return (F.col("v") >= self.lo) & (F.col("v") <= self.hi)
+
+
+def _narrowed(values: DataFrame, wide: list[_Bracket], accuracy: int) -> list[_Bracket]:
+    """A closer bracket for every rank of ``wide``, found in two passes over the values."""
+    sketches = []
+    for b in wide:
+        error = 2 * (b.size // accuracy + 1)
+        around = [min(max(r - b.below + side, 0) / (b.size - 1), 1.0) for r in b.ranks for side in (-error, error)]
+        sketches.append(F.percentile_approx(F.when(b.holds(), F.col("v")), around, accuracy))
+    found = values.agg(*[s.alias(str(i)) for i, s in enumerate(sketches)]).first()
+    asked = [(b, r, found[i][2 * j], found[i][2 * j + 1]) for i, b in enumerate(wide) for j, r in enumerate(b.ranks)]
+    counts = values.agg(*[F.count_if(F.col("v") < lo).alias(f"below{i}") for i, (_, _, lo, _) in enumerate(asked)],
+                        *[F.count_if(F.col("v") <= hi).alias(f"upto{i}") for i, (_, _, _, hi) in enumerate(asked)]).first()
+    closer: dict[tuple, list[int]] = {}
+    for i, (b, rank, lo, hi) in enumerate(asked):
+        below, upto = counts[f"below{i}"], counts[f"upto{i}"]
+        if below > rank:  # the sketch missed the rank on this side
+            lo, below = b.lo, b.below
+        if upto <= rank:
+            hi, upto = b.hi, b.upto
+        closer.setdefault((lo, hi, below, upto), []).append(rank)
+    return [_Bracket(*limits, tuple(ranks)) for limits, ranks in closer.items()]
+
+
+def _values_at_ranks(values: DataFrame, n: int, ranks: list[int], exact_limit: int, accuracy: int) -> dict[int, float]:
+    """The values at 0-based ``ranks`` of the sorted column ``v`` of ``values``."""
+    ends = values.agg(F.min("v"), F.max("v")).first()
+    wide, final = [_Bracket(ends[0], ends[1], 0, n, tuple(ranks))], []
+    while wide:
+        largest = max(b.size for b in wide)
+        closer = _narrowed(values, wide, accuracy)
+        # A run of one repeated value doesn't shrink, but has few distinct values to count.
+        done = [b for b in closer if b.lo == b.hi or b.size <= exact_limit or b.size >= largest]
+        final += done
+        wide = [b for b in closer if b not in done]
+    at = {r: b.lo for b in final if b.lo == b.hi for r in b.ranks}
+    rest = [b for b in final if b.lo != b.hi]
+    if rest:
+        inside = F.array_compact(F.array(*[F.when(b.holds(), F.lit(i)) for i, b in enumerate(rest)]))
+        counted = values.select("v", F.explode(inside).alias("b")).groupBy("b", "v").agg(F.count("*").alias("n"))
+        upto = F.sum("n").over(Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+        wanted = F.array(*[F.array(*[F.lit(r - b.below).cast("bigint") for r in b.ranks]) for b in rest])
+        hit = F.filter(F.get(wanted, "b"), lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
+        for row in counted.withColumn("upto", upto).select("b", "v", F.explode(hit).alias("r")).collect():
+            at[row["r"] + rest[row["b"]].below] = row["v"]
+    return at
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], *,
@@ -94,7 +121,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], *,
         return [float(x) for x in row[0]]
     positions = [p * (n - 1) for p in probs]
     ranks = {r for pos in positions for r in (math.floor(pos), math.ceil(pos))}
-    at = {r: _value_at_rank(values, n, r, exact_limit, accuracy) for r in sorted(ranks)}
+    at = _values_at_ranks(values, n, sorted(ranks), exact_limit, accuracy)
     return [_interpolate(pos, at[math.floor(pos)], at[math.ceil(pos)]) for pos in positions]
 
 

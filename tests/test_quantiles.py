@@ -54,3 +54,16 @@ def test_keys_are_dense_and_partition_free(spark):
         got = sorted((r["k"], r["sk"]) for r in out.collect())
         assert n == len(keys)
         assert got == [(k, 100 + i + 1) for i, k in enumerate(sorted(keys))]
+
+
+def test_more_cut_points_need_no_more_passes(spark):
+    df = spark.range(30000).selectExpr("cast(id * 7919 % 30011 as double) AS v")
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for probs in ((0.5,), PROBS):
+        group = f"quantiles-{len(probs)}"
+        spark.sparkContext.setJobGroup(group, group)
+        found = exact_quantiles(df, "v", probs, exact_limit=300, accuracy=100)
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+        assert np.allclose(found, np.quantile(np.arange(30000) * 7919 % 30011, probs))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 2
