@@ -88,10 +88,6 @@ def grade_share(share: Column, warn_up_to: float) -> Column:
             .otherwise(F.lit("CRÍTICO")))
 
 
-def round_half_even(c: Column, scale: int = 2) -> Column:
-    return F.bround(c, scale)
-
-
 def timestamp_literal(value) -> Column:
     """A zone-less timestamp literal, independent of the Python process zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

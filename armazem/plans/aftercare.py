@@ -10,13 +10,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from armazem.functions.expressions import attribute_digest, date_key, timestamp_literal
+from armazem.functions.expressions import attribute_digest, date_key, key_to_date, timestamp_literal
 from armazem.model import (
-    CUSTOMER, ENTITIES, FACT, FACT_ENTITIES, FEED_TABLES, LOG, SALES_FEED, SUM_MONEY, Entity,
+    CUSTOMER, ENTITIES, FACT, FACT_COLUMNS, FACT_ENTITIES, FEED_TABLES, LOG, SALES_FEED, SUM_MONEY, Entity,
 )
 from armazem.operators import facts as FA
 from armazem.operators.history import neighbour_changes
 from armazem.operators.keys import max_key, number_by_batch
+from armazem.operators.validation import in_calendar
 from armazem.plans.catchup import LOADED, PENDING, Period, fact_columns, load_histories, load_period
 from armazem.plans.loads import UNMATCHED, TableState, Warehouse, append_checked
 from armazem.plans.staging import ERASED
@@ -209,3 +210,42 @@ def erase_customers(store: SnapshotStore, dim: DataFrame, requests: DataFrame, n
     figures = clean.agg(F.count("*"), F.count_if("ativo"), F.max(CUSTOMER.surrogate_key)).first()
     store.commit([*entries, Entry(CUSTOMER.dimension, path, None, figures[0], figures[1], figures[2] or 0)], label="erasure")
     return spark.read.schema(clean.schema).parquet(path)
+
+
+# --- repair of a fact that was loaded without constraints -----------------------------------
+
+def repaired(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows with what their repair does (``acao``, NULL: nothing) and the correct total.
+
+    Rows with a bad date or key are set aside (QUARENTENA). Of a sale's other rows the first
+    stays and the rest go (REPETIDA). Wrong or missing totals of rows that stay are
+    recomputed (RECALCULADA).
+    """
+    marked = fact.select(*FACT_COLUMNS)
+    for e in FACT_ENTITIES:
+        known = dims[e.name].select(e.surrogate_key).withColumn(f"sem_{e.name}", F.lit(False))
+        marked = marked.join(known, e.surrogate_key, "left").fillna(True, [f"sem_{e.name}"])
+    marked = marked.withColumn("sem_data", ~F.coalesce(in_calendar(key_to_date(F.col("data_sk"))), F.lit(False)))
+    bad = F.col("sem_data") | F.col("sem_cliente") | F.col("sem_produto") | F.col("sem_vendedor")
+    first = F.min(F.when(~bad, F.col("fato_id"))).over(Window.partitionBy("cod_venda_origem"))
+    action = (F.when(bad, "QUARENTENA").when(F.col("_first") < F.col("fato_id"), "REPETIDA")
+              .when(~F.col("vl_total").eqNullSafe(FA.line_total()), "RECALCULADA"))
+    return marked.withColumn("_first", first).withColumn("acao", action).drop("_first").withColumn("total", FA.line_total())
+
+
+def fact_constraint_repair(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Bring the fact in line with its constraints; return every row not left as it was.
+
+    The repaired fact (by sale month) and the rows set aside are written first and committed
+    together, so readers keep the old fact until the new one is complete.
+    """
+    t, store = Tables(spark, warehouse_dir), SnapshotStore(spark, new_run_dir(spark, "fact-repair"))
+    judged = repaired(t[FACT], {e.name: t[e.dimension] for e in FACT_ENTITIES})
+    judged = spark.read.schema(judged.schema).parquet(store.write_snapshot("judged_facts", judged))
+    removed = F.coalesce(F.col("acao").isin("QUARENTENA", "REPETIDA"), F.lit(False))
+    stay = judged.where(~removed).withColumn("vl_total", F.col("total")).select(*FACT_COLUMNS)
+    load_id = store.append(FACT, stay.withColumn("ano_mes", F.floor(F.col("data_sk") / 100).cast("int")), ["ano_mes"])
+    aside = store.write_snapshot("removed_facts", judged.where(removed).drop("total"))
+    store.commit([Entry(FACT, None, load_id), Entry("removed_facts", aside)], label="repair")
+    return judged.where(F.col("acao").isNotNull()).select(
+        "fato_id", "cod_venda_origem", "acao", "sem_data", "sem_cliente", "sem_produto", "sem_vendedor", F.col("total").alias("vl_total"))

@@ -8,7 +8,6 @@ lazy plan that Catalyst prunes down to the columns each report needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armazem.model import FACT_COLUMNS
 from armazem.operators import enrich as E

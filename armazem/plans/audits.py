@@ -9,9 +9,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armazem.model import CUSTOMER, FACT, WAREHOUSE_TABLES
+from armazem.model import CUSTOMER, FACT, FEED_TABLES, WAREHOUSE_TABLES
 from armazem.operators import quality as Q
 from armazem.operators import runlog as L
+from armazem.operators.drift import drift_profile
 from armazem.sources.tables import Tables, table_inventory as _inventory
 
 # The clock of the shipped run log: the first instant after the feed period.
@@ -111,3 +112,12 @@ def run_status(spark: SparkSession, warehouse_dir: str, now: dt.datetime = LOG_N
 
 def package_run_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return L.package_run_summary(_tables(spark, warehouse_dir)["etl_log"])
+
+
+def feed_drift_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per delivered file and column: share of NULLs against earlier files, and values not seen before."""
+    t = Tables(spark, warehouse_dir)
+    out = drift_profile(FEED_TABLES[0], t[FEED_TABLES[0]])
+    for name in FEED_TABLES[1:]:
+        out = out.unionByName(drift_profile(name, t[name]))
+    return out

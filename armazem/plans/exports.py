@@ -8,7 +8,6 @@ files with the frame's own schema, so a caller sees exactly what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armazem.operators import enrich as E
 from armazem.operators import reports as R

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from armazem.functions.expressions import attribute_digest
 from armazem.model import (
-    CUSTOMER, ENTITIES, FACT, FEED_KEYS, FEED_TABLES, LOG, PRODUCT, SALES_FEED, SELLER, SUPPLIER,
+    CUSTOMER, ENTITIES, FACT, FEED_TABLES, LOG, PRODUCT, SALES_FEED, SELLER, SUPPLIER,
     Entity,
 )
 from armazem.operators import facts as FA
@@ -23,7 +23,6 @@ from armazem.operators.keys import assign_keys, max_key
 from armazem.operators.scd2 import scd2_changes as _classify
 from armazem.operators.validation import (
     ConstraintViolation, constraint_violations, distinct_sales, refuse_if_violated,
-    staging_validation as _validate,
 )
 from armazem.plans.aftercare import loaded_period
 from armazem.plans.catchup import reconciliation
@@ -176,6 +175,8 @@ def run_daily_load(spark: SparkSession, warehouse_dir: str, state_dir: str | Non
 
 DAY_SCHEMA = ("load_date date, facts_loaded bigint, active_customers bigint, "
               "total_facts bigint, status string")
+
+
 def day_report(spark: SparkSession, result) -> DataFrame:
     rows = [(d.load_date, d.facts_loaded, d.active_customers, d.total_facts, d.status)
             for d in result.days]

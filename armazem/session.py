@@ -8,7 +8,6 @@ laptop or a unit test) does :func:`scratch_root` pick a local temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,23 +59,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one run of one job, under the scratch root."""
     return f"{scratch_root(spark)}/armazem/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    """True for paths on this machine's file system (no URI scheme)."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be opened with ``open``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)

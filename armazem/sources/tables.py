@@ -50,11 +50,6 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._frames)
 
-    def with_tables(self, **frames: DataFrame) -> "Tables":
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.base_dir, merged)
-
 
 INVENTORY_SCHEMA = T.StructType([
     T.StructField("tabela", T.StringType(), False),
