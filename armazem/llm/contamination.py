@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm.words import binary_rows
+from armazem.session import new_run_dir
 
 WINDOW = 10
-#: Benchmark text in one automaton; a larger benchmark takes several, one after another.
-PART_BYTES = 8 << 20
+#: Benchmark text in one automaton, which takes some 470 bytes of memory for each of them; a
+#: larger benchmark takes several, one after another.
+PART_BYTES = 1 << 20
 #: Digits, letters and all non-ASCII bytes make words; A-Z become a-z.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -97,7 +99,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null texts are empty, an item without id is named by the empty text, and items
     that share an id are one item. Other columns are ignored.
 
-    The benchmark is sent to the executors in parts of PART_BYTES.
+    The benchmark is sent to the executors in parts of PART_BYTES. The hits of each part are
+    written before the next is read, so neither a task nor the driver holds two parts.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
                              F.coalesce(F.col("text"), F.lit("")).alias("text"))
@@ -109,4 +112,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for part in range(parts):
         rows = items.where(F.expr(f"pmod(xxhash64(name, text), {parts}) = {part}")).collect()
         found = found.mapInArrow(_scan([tuple(row) for row in rows]), found.schema)
+        if part < parts - 1:
+            path = new_run_dir(docs.sparkSession, "benchmark")
+            found.write.parquet(path)
+            found = docs.sparkSession.read.schema(found.schema).parquet(path)
     return found
