@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from armazem.llm.words import shingles
 from armazem.session import new_run_dir
 
-#: Labelled documents that the lexicon and the letter model are learned from, at most.
+#: Labelled documents that the lexicon is learned from, at most.
 SAMPLE = 20_000
 SUPPORT, PRECISION = 6, 0.9
 STEMS = (4, 5, 6)
@@ -33,7 +33,8 @@ SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
          "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 EDGES = ".,;:?!\"'()[]{}<>*_-&%#|"
 TRIPLE = re.compile(r"(\w)\1\1")
-SPACED = re.compile(r"(?<!\w)\w(?:[ ._*-]\w){3,}(?!\w)")
+#: Letters, or signs that stand for some, set apart one by one.
+SPACED = re.compile(r"(?<![\w@$!|+(])[\w@$!|+(](?:(?:\s+|[._*-])[\w@$!|+(]){2,}(?!\w)")
 
 
 class Decoder:
@@ -93,7 +94,7 @@ def restored_words(text: str, decoder: Decoder | None) -> set[str]:
     if decoder is None:
         return found
     disguised = {w for w in found if (not w.isalpha() or TRIPLE.search(w)) and any(map(str.isalpha, w))}
-    runs = {re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text)}
+    runs = {re.sub(r"[\s._*-]", "", m[0]) for m in SPACED.finditer(text)}
     found |= {decoder.decode(w) for w in disguised if len(w) > 2}
     return found.union(*(decoder.decode(run, True).split() for run in runs if any(map(str.isalpha, run))))
 
@@ -117,15 +118,17 @@ def _counted(trigrams: dict[str, int], wanted: set[str] | None) -> Callable[[Ite
     return count
 
 
-def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            for word in restored_words(text, None):
-                if word.isalpha() and not TRIPLE.search(word):
-                    padded = "^^" + word + "$"
-                    counts.update(padded[i:i + 3] for i in range(len(padded) - 2))
-    yield pa.RecordBatch.from_pydict({"letters": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
+def letter_trigrams(docs: DataFrame) -> DataFrame:
+    """How often letters follow two others in the words of all documents, ends of words included.
+
+    Words are counted first, so the letters of a word are taken apart once.
+    """
+    word = F.btrim("word", F.lit(EDGES))
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).select(word.alias("word")) \
+        .where(F.col("word").rlike(r"^\p{L}+$") & ~F.col("word").rlike(r"(.)\1\1")).groupBy("word").agg(F.count("*").alias("n"))
+    padded = F.concat(F.lit("^^"), "word", F.lit("$"))
+    letters = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(3)))
+    return words.select(F.explode(letters).alias("letters"), "n").groupBy("letters").agg(F.sum("n").alias("n")).where("n > 2")
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +149,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, int], d
     (docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "label")  # bounded by SAMPLE
      .mapInArrow(_keyed, "text string, label int, alike long").dropDuplicates(["alike"]).drop("alike").write.parquet(folder))
     known = docs.sparkSession.read.parquet(folder)
-    trigrams = {r.letters: r.n for r in known.mapInArrow(_letters, "letters string, n long").groupBy("letters")
-                .agg(F.sum("n").alias("n")).where("n > 2").collect()}
+    trigrams = {r.letters: r.n for r in letter_trigrams(docs).collect()}  # bounded by the letters in use
     schema = "entry string, label int, docs long"
     toxic = {r.entry: r.docs for r in known.where("label = 1").mapInArrow(_counted(trigrams, None), schema)
              .groupBy("entry").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= SUPPORT).collect()}

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from armazem.llm.toxicity import Decoder, restored_words, score_toxicity
+from armazem.llm.toxicity import Decoder, letter_trigrams, restored_words, score_toxicity
 
 CLEAN = "the river idle stone paints a quiet morning over distant hills while idols listen".split()
 
@@ -36,3 +36,10 @@ def test_words_are_told_apart_in_spaced_runs_of_any_length():
     assert restored_words("you are a s t u p i d fool", decoder) >= {"a", "stupid", "fool"}
     assert "stupid" in restored_words("y o u a r e a s t u p i d i d i o t " + "a n d a f o o l " * 20, decoder)
     assert "idiot" in restored_words("idi" + "o" * 60 + "t", decoder)
+    for disguised in ("s  t  u  p  i  d", "s\nt\nu\np\ni\nd", "s t u p ! d", "$ t u p i d", "s.t.u.p.i.d"):
+        assert "stupid" in restored_words(f"you are so, {disguised} fool", decoder), disguised
+
+
+def test_letters_are_counted_over_all_documents(spark):
+    docs = spark.createDataFrame([(t,) for t in ["Áb áb, (áb)", "áb xx1 aaab", None, ""]], "text string")
+    assert {r.letters: r.n for r in letter_trigrams(docs).collect()} == {"^^á": 4, "^áb": 4, "áb$": 4}
