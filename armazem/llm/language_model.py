@@ -1,274 +1,210 @@
-"""Scoring texts with a word model compiled to a weighted backoff automaton.
-
-States are the words of the corpus, read as the last word of a history, and one general
-state. An arc carries the discounted probability of a pair that the corpus repeats;
-where a state has no arc for the next word, its failure arc leads to the general state
-at the cost of a backoff weight, and the word is emitted there with its smoothed
-frequency. One pass from left to right follows the arcs and adds up log-probabilities.
-
-The automaton has a fixed size and goes to every executor: it holds the commonest pairs
-of common words. All other repeated pairs, and the frequencies and backoff weights of all
-other words, stay in tables and are joined, so the corpus may hold any number of both
-and a score never depends on what the automaton has room for.
+"""Scoring texts with a word model compiled to weighted backoff automatons.
+
+States are words, read as the last word of a history. An arc carries the smoothed
+probability of a pair that the corpus holds; where a state has no arc for the next word,
+its failure arc leads to the general state at the cost of a backoff weight, and the word is
+emitted there with its smoothed frequency. One pass from left to right follows the arcs
+and adds up log-probabilities.
+
+The whole model may be larger than any machine, so no machine holds it. Texts are read in
+blocks. Each block asks for the corpus's counts of the words and pairs that it holds itself
+and compiles its own automaton from them, which is all of the model that its texts can
+reach. A word or pair is asked for once per block, however often it occurs there, so a
+very common one is no burden to the task that counts it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armazem.llm.words import binary_rows, words
+from armazem.llm.words import ODD, binary_rows, words
 from armazem.session import new_run_dir
 
-#: Words and arcs that every executor holds, at most.
-COMMON_WORDS, ARCS = 100_000, 1_000_000
-#: Common words are numbered below STATES; the number of a pair has the first word's above these bits.
-BITS = 17
-STATES = 1 << BITS
-#: Bits of a filter by which pairs that the corpus surely doesn't repeat are not looked up.
-FILTER = (1 << 27) - 1
-MIX = 0x1F3D5B79  # times the number of a pair, still below 2**63
-#: Texts that are read before their result is passed on.
-SLICE = 2000
-DISCOUNT = 0.75
-END = b""  # no word is empty
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: Counter = Counter()
-        for text in binary_rows(batch.column(0)):
-            counts.update(words(text))
-            counts[END] += 1
-        yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64())})
+#: Bytes of text that one automaton reads; a longer text is a block of its own.
+BLOCK = 8 << 20
+#: Words or pairs that are counted together, about.
+BUCKET = 4 << 20
+#: How many readings of a state its word frequencies are worth beside the pairs seen there.
+PRIOR = 100.0
+END = b""  # no word is empty; number 0 in every block
+LOW = np.uint64(32)
+
+
+class _Numbers(dict):
+    """Numbers for words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as planes of their first, second and later bytes, which compress well if most are small."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
 
+BLOCKS = ("block long, doc_ids array<long>, known array<boolean>, lengths array<long>, tokens binary, words binary, "
+          "n_tokens long, train_tokens long")
 
-def _numbers(text: bytes, number: dict[bytes, int]) -> np.ndarray:
-    """Words of a text and its end by rank; -1 for words outside the common ones."""
-    found = words(text)
-    found.append(END)
-    return np.fromiter((number.get(word, -1) for word in found), np.int64, len(found))
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as numbers of words, with a 64-bit digest of each word."""
+    block = TaskContext.get().partitionId() << 32
+    rows, size, number = [], 0, _Numbers({END: 0})
+
+    def packed() -> pa.RecordBatch:
+        doc_ids, known, tokens = zip(*rows)
+        lengths = np.array([len(t) for t in tokens])
+        digests = b"".join(blake2b(word, digest_size=8).digest() for word in number)
+        return pa.RecordBatch.from_arrays([
+            pa.array([block]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([known], pa.list_(pa.bool_())),
+            pa.array([lengths], pa.list_(pa.int64())), pa.array([_pack(np.concatenate(tokens))], pa.binary()),
+            pa.array([_pack(np.frombuffer(digests, np.uint64))], pa.binary()), pa.array([int(lengths.sum())]),
+            pa.array([int(lengths[list(known)].sum())])],
+            names=["block", "doc_ids", "known", "lengths", "tokens", "words", "n_tokens", "train_tokens"])
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), SLICE):
-            yield batch.slice(start, SLICE)
+        for doc_id, known, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), binary_rows(batch.column(2))):
+            if rows and size + len(text) > BLOCK:
+                yield packed()
+                block, rows, size, number = block + 1, [], 0, _Numbers({END: 0})
+            found = words(text)
+            found.append(END)
+            rows.append((doc_id, known, np.fromiter(map(number.__getitem__, found), np.uint32, len(found))))
+            size += len(text)
+    if rows:
+        yield packed()
+
 
+def _steps(tokens: np.ndarray) -> np.ndarray:
+    """Each token with the state in which it is read, in the upper half; a text starts where another ends."""
+    steps = tokens.astype(np.uint64)
+    steps[1:] |= steps[:-1] << LOW
+    return steps
 
-def _before(ranks: np.ndarray, number: dict[bytes, int]) -> np.ndarray:
-    """The state in which each token is read; a text starts where another ends."""
-    return np.append(number.get(END, -1), ranks[:-1])
 
+def _pair_digests(pairs: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    return digests[pairs >> LOW] * ODD + digests[pairs & np.uint64(0xFFFFFFFF)]
 
-def _spelled(text: bytes, places: np.ndarray) -> list[bytes]:
-    """The pairs that end at some tokens, as two words with a space between them."""
-    tokens = [*words(text), END] if len(places) else []
-    return [tokens[i - 1] + b" " + tokens[i] for i in places]
 
+ASKED = "size int, bucket long, block long, digests binary, n binary"
 
-def _pairs(number: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of pairs: numbered if both words are common, else spelled, with -2 - state as ``pair``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            codes, others, spelled = [], [], []
-            for text in binary_rows(batch.column(0)):
-                ranks = _numbers(text, number)
-                before = _before(ranks, number)
-                both = (ranks >= 0) & (before >= 0)
-                codes.append((before[both] << BITS) + ranks[both])
-                others.append(-2 - before[~both])
-                spelled += _spelled(text, np.flatnonzero(~both))
-            pairs, n = np.unique(np.concatenate(codes) if codes else np.empty(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_pydict({
-                "pair": np.concatenate([pairs, *others]), "spelled": pa.array([b""] * len(pairs) + spelled, pa.binary()),
-                "n": np.append(n, np.ones(len(spelled), np.int64))})
-    return count
+
+def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The words (size 1) and pairs (size 2) of each block, with their counts in its known texts."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, known, lengths, tokens, digests in zip(*(batch.column(i) for i in range(5))):
+                tokens, digests = _unpack(tokens, np.uint32), _unpack(digests, np.uint64)
+                counted = np.repeat(known.values.to_numpy(zero_copy_only=False), lengths.values.to_numpy())
+                pairs, place = np.unique(_steps(tokens), return_inverse=True)
+                for size, keys, n in ((1, digests, np.bincount(tokens[counted], minlength=len(digests))),
+                                      (2, _pair_digests(pairs, digests), np.bincount(place[counted], minlength=len(pairs)))):
+                    order = np.argsort(keys)
+                    keys, n = keys[order], n[order].astype(np.uint32)
+                    bucket = ((keys >> LOW) * np.uint64(buckets) >> LOW).astype(np.int64)
+                    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                    parts = list(zip(starts, [*starts[1:], len(keys)]))
+                    yield pa.RecordBatch.from_pydict({
+                        "size": pa.array([size] * len(parts), pa.int32()), "bucket": bucket[starts],
+                        "block": pa.array([block.as_py()] * len(parts), pa.int64()),
+                        "digests": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                        "n": pa.array([_pack(n[a:b]) for a, b in parts], pa.binary())})
+    return ask
+
+
+ANSWERED = "size int, bucket long, block long, n binary, distinct long"
+
+
+def _count(asked: pa.Table) -> pa.Table:
+    """Each block's words or pairs of a bucket, in its order, with their counts in the whole corpus."""
+    digests = [np.cumsum(_unpack(x, np.uint64)) for x in asked["digests"]]
+    _, place = np.unique(np.concatenate(digests), return_inverse=True)
+    n = np.bincount(place, np.concatenate([_unpack(x, np.uint32) for x in asked["n"]])).astype(np.uint64)
+    answers = np.split(n[place], np.cumsum([len(x) for x in digests])[:-1])
+    distinct = np.zeros(len(answers), np.int64)
+    distinct[0] = np.count_nonzero(n)  # once for the bucket
+    return pa.table({"size": asked["size"], "bucket": asked["bucket"], "block": asked["block"],
+                     "n": pa.array(map(_pack, answers), pa.binary()), "distinct": distinct})
 
 
 class Automaton:
     """States, arcs and failure weights; all probabilities are log10.
 
-    A failure weight spreads what the pairs of a state leave over the words that follow it in
-    none of them. ``outside`` holds, for the pairs of each state that are not among ``pairs``,
-    the sum of their discounted counts and that of their second words' probabilities.
+    ``frequencies`` are those of words by number, ``pairs`` sorted steps from a word (upper
+    half) to the next. A state shares its probability between the pairs seen there and the
+    frequencies of all words, which count as much as PRIOR readings.
     """
 
-    def __init__(self, common: list[tuple[bytes, int]], total: int, distinct: int, pairs: np.ndarray, counts: np.ndarray,
-                 outside: np.ndarray | None = None):
-        self.number = {word: rank for rank, (word, _) in enumerate(common)}
-        self.total, self.distinct = total, distinct
-        self.frequencies = np.array([n for _, n in common], float)
-        self.words = np.log10((self.frequencies + 0.5) / (total + 0.5 * (distinct + 1)))
-        order = np.argsort(pairs)
-        self.arcs, counts = pairs[order], counts[order]
-        taken, seen = np.zeros((2, len(common) + 1))  # the last is the general state, which keeps everything
-        if outside is not None:
-            taken[:-1], seen[:-1] = outside
-        np.add.at(taken, self.arcs >> BITS, counts - DISCOUNT)
-        np.add.at(seen, self.arcs >> BITS, 10 ** self.words[self.arcs & (1 << BITS) - 1])
-        self.failure = np.log10(np.maximum(1 - taken / np.append(self.frequencies, 1), 1e-9) / np.maximum(1 - seen, 1e-9))
-        self.gain = self.gains(self.arcs, counts)
-
-    def gains(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What arcs for these pairs add to the probability of their second word."""
-        return np.log10((counts - DISCOUNT) / self.frequencies[pairs >> BITS]) - self.words[pairs & (1 << BITS) - 1]
-
-    def read(self, text: bytes) -> tuple[np.ndarray, float, np.ndarray]:
-        """Ranks of the tokens, what arcs and failures add to the sum of their word
-        probabilities, and the numbered pairs that have no arc here."""
-        ranks = _numbers(text, self.number)
-        states = _before(ranks, self.number)
-        codes = np.where((states >= 0) & (ranks >= 0), (states << BITS) + ranks, -1)
+    def __init__(self, frequencies: np.ndarray, total: int, distinct: int, pairs: np.ndarray, counts: np.ndarray):
+        self.words = np.log10((frequencies + 0.5) / (total + 0.5 * (distinct + 1)))
+        self.failure = np.log10(PRIOR / (frequencies + PRIOR))
+        self.arcs, counts = pairs[counts > 0], counts[counts > 0]
+        first, second = self.arcs >> LOW, self.arcs & np.uint64(0xFFFFFFFF)
+        self.weights = np.log10((counts + PRIOR * 10 ** self.words[second]) / (frequencies[first] + PRIOR))
+
+    def read(self, steps: np.ndarray) -> np.ndarray:
+        """The log-probability that each step adds, by an arc or by a failure."""
+        backoff = self.failure[steps >> LOW] + self.words[steps & np.uint64(0xFFFFFFFF)]
         if not len(self.arcs):
-            return ranks, float(self.failure[states].sum()), codes[codes >= 0]
-        at = np.minimum(np.searchsorted(self.arcs, codes), len(self.arcs) - 1)
-        found = self.arcs[at] == codes
-        return ranks, float(np.where(found, self.gain[at], self.failure[states]).sum()), np.sort(codes[~found & (codes >= 0)])
-
-
-def _repeated(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the filter has a bit at each place."""
-    places = places & FILTER
-    return (bits[places >> 5] >> (places & 31)) & 1 > 0
-
-
-def _filter(pairs: DataFrame) -> np.ndarray:
-    """The filter of all ``pairs``, 32 bits to a number."""
-    place = F.when(F.col("pair") >= 0, F.shiftright(F.col("pair") * MIX, 30)).otherwise(F.crc32("spelled")).bitwiseAND(FILTER)
-    found = pairs.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()  # bounded by FILTER
-    bits = np.zeros((FILTER >> 5) + 1, np.uint32)
-    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return bits
-
-
-READ = ("row long, doc_id long, n_tokens long, n_known long, base double, arcs double, "
-        "rare array<binary>, pairs array<long>, spelled array<binary>")
-
-
-def _read(sent, repeated) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, bits = Automaton(*sent.value), repeated.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in _slices(batches):
-            columns: dict[str, list] = {name: [] for name in ("n_tokens", "n_known", "base", "arcs", "rare", "pairs", "spelled")}
-            for text in binary_rows(batch.column(1)):
-                ranks, arcs, pairs = automaton.read(text)
-                known = ranks[ranks >= 0]
-                rare = np.flatnonzero(ranks < 0)
-                tokens = [*words(text), END] if len(rare) else []
-                spelled = _spelled(text, np.flatnonzero((ranks < 0) | (_before(ranks, automaton.number) < 0)))
-                pairs = pairs[_repeated(bits, pairs * MIX >> 30)]
-                if spelled:
-                    places = np.fromiter(map(crc32, spelled), np.int64, len(spelled))
-                    spelled = [spelled[i] for i in np.flatnonzero(_repeated(bits, places))]
-                for name, value in zip(columns, (len(ranks), len(known), float(automaton.words[known].sum()), arcs,
-                                                 [tokens[i] for i in rare], pairs, spelled)):
-                    columns[name].append(value)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(row, row + len(batch))), batch.column(0), pa.array(columns["n_tokens"], pa.int64()),
-                pa.array(columns["n_known"], pa.int64()), pa.array(columns["base"], pa.float64()),
-                pa.array(columns["arcs"], pa.float64()), pa.array(columns["rare"], pa.list_(pa.binary())),
-                pa.array(columns["pairs"], pa.list_(pa.int64())), pa.array(columns["spelled"], pa.list_(pa.binary()))],
-                names=["row", "doc_id", *columns])
-            row += len(batch)
-    return read
-
-
-def _gains(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What numbered pairs add when they are read by an arc and not by a failure."""
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(*sent.value)
-        for batch in batches:
-            pairs, counts = (batch.column(i).to_numpy() for i in (0, 1))
-            yield pa.RecordBatch.from_pydict({"pair": pairs, "gain": automaton.gains(pairs, counts) - automaton.failure[pairs >> BITS]})
-    return gains
+            return backoff
+        at = np.minimum(np.searchsorted(self.arcs, steps), len(self.arcs) - 1)
+        return np.where(self.arcs[at] == steps, self.weights[at], backoff)
+
+
+SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
-    """Rows with the highest ``n``: as many whole ranks of equal ``n`` as fit into the limit."""
-    ranks = table.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(limit).toArrow()
-    fitting = int((np.cumsum(ranks["rows"].to_numpy()) <= limit).sum())
-    least = ranks["n"][fitting - 1].as_py() if fitting else 2**62
-    return table.where(F.col("n") >= least).toArrow()
+def _score(total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        doc_ids, lengths, tokens, digests = (blocks[c][0] for c in ("doc_ids", "lengths", "tokens", "words"))
+        tokens, digests, lengths = _unpack(tokens, np.uint32), _unpack(digests, np.uint64), lengths.values.to_numpy()
+        steps = _steps(tokens)
+        pairs = np.unique(steps)
+        answers, counts = answers.sort_by([("size", "ascending"), ("bucket", "ascending")]), []
+        n = np.concatenate([_unpack(x, np.uint64) for x in answers["n"]]).astype(float)
+        for keys, found in ((digests, n[:len(digests)]), (_pair_digests(pairs, digests), n[len(digests):])):
+            counts.append(np.empty(len(keys)))
+            counts[-1][np.argsort(keys)] = found
+        automaton = Automaton(counts[0], total, distinct, pairs, counts[1])
+        starts = np.cumsum(lengths) - lengths
+        add = lambda values: np.add.reduceat(values, starts)
+        return pa.table({"doc_id": doc_ids.values, "n_tokens": lengths, "n_known": add((counts[0] > 0)[tokens].astype(np.int64)),
+                         "train_tokens": np.full(len(lengths), total, np.int64), "base_score": add(automaton.words[tokens]),
+                         "score": add(automaton.read(steps))})
+    return score
 
 
-def score_texts(docs: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Log10 probabilities of texts under a model of ``corpus``.
+def score_texts(docs: DataFrame, known: Column) -> DataFrame:
+    """Log10 probabilities of all texts under a model of those that are ``known``.
 
     Tokens are the lower-cased words of a text and its end. Returned are ``doc_id``,
-    ``n_tokens``, ``n_known`` (tokens that the corpus has), ``train_tokens``,
+    ``n_tokens``, ``n_known`` (tokens that the known texts have), ``train_tokens``,
     ``base_score`` (by word frequencies alone) and ``score`` (by the automaton), one row for
-    each row of ``docs``. A null or empty text is its end alone. An empty corpus knows
-    no token, and all are equally unlikely.
+    each row of ``docs``. A null or empty text is its end alone. Without known texts no
+    token is known, and all are equally unlikely. Words and pairs are told apart by 64-bit
+    digests.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "language-model")
-    corpus.select("text").mapInArrow(_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    vocabulary = spark.read.parquet(f"{folder}/words")
-    total, distinct = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
-    found = _most_frequent(vocabulary, min(COMMON_WORDS, STATES - 1))
-    common = sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
-    if distinct and END not in dict(common):  # the end of a text is a history of its own
-        common.append((END, vocabulary.where(F.col("word") == F.lit(END)).first().n))
-    number = {word: rank for rank, (word, _) in enumerate(common)}
-    corpus.select("text").mapInArrow(_pairs(number), "pair long, spelled binary, n long").groupBy("pair", "spelled").agg(
-        F.sum("n").alias("n")).where("n > 1").write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    numbered, spelled = pairs.where("pair >= 0").select("pair", "n"), pairs.where("pair < 0")
-    kept = _most_frequent(numbered, ARCS)
-    others = numbered.where(F.col("n") < min(kept["n"].to_pylist(), default=2**62))
-
-    chance = lambda n: (n + 0.5) / (total + 0.5 * (distinct + 1))
-    part = lambda at: F.substring_index(F.col("spelled").cast("string"), " ", at).cast("binary")
-    second = vocabulary.select(F.col("word").alias("second"), chance(F.col("n")).alias("chance"))
-    spelled = spelled.withColumn("first", part(1)).withColumn("second", part(-1)).join(second, "second")
-    numbers = spark.createDataFrame(pa.table({"second": np.arange(len(common)), "chance": np.array([chance(n) for _, n in common], float)}),
-                                    "second long, chance double")
-    sums = [F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("chance").alias("seen")]
-    outside = np.zeros((2, len(common)))
-    for rows, state in ((others.withColumn("second", F.col("pair").bitwiseAND((1 << BITS) - 1)).join(F.broadcast(numbers), "second"),
-                         F.shiftright("pair", BITS)), (spelled.where("pair < -1"), -2 - F.col("pair"))):
-        found = rows.groupBy(state.alias("state")).agg(*sums).toArrow()  # a row for each common word at most
-        outside[:, found["state"].to_numpy()] += [found["taken"].to_numpy(), found["seen"].to_numpy()]
-    model = (common, total, distinct, *(kept[name].to_numpy() for name in ("pair", "n")), outside)
-    sent = spark.sparkContext.broadcast(model)
-    of_common = spark.createDataFrame(pa.table({"word": pa.array([word for word, _ in common], pa.binary()),
-                                                "failure": Automaton(*model).failure[:-1]}), "word binary, failure double")
-    of_rare = spelled.where("pair = -1").groupBy(F.col("first").alias("word")).agg(*sums).join(vocabulary, "word").select(
-        "word", F.log10((1 - F.col("taken") / F.col("n")) / (1 - F.col("seen"))).alias("failure"))
-    vocabulary.join(of_common.unionByName(of_rare), "word", "left").select(
-        "word", "n", F.coalesce("failure", F.lit(0.0)).alias("failure")).write.parquet(f"{folder}/states")
-    states = spark.read.parquet(f"{folder}/states")
-
-    docs.select("doc_id", "text").mapInArrow(_read(sent, spark.sparkContext.broadcast(_filter(pairs))), READ).write.option("compression", "zstd").parquet(f"{folder}/read")
-    read = spark.read.parquet(f"{folder}/read")
-    frequency, none = F.coalesce("n", F.lit(0)), F.lit(0.0)
-    rare = read.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    # a word is the history of one token each time it occurs
-    of_words = rare.join(states, "word", "left").select(
-        "row", F.when(frequency > 0, F.col("times")).otherwise(0).alias("known"),
-        (F.col("times") * F.log10(chance(frequency))).alias("base"),
-        (F.col("times") * F.coalesce("failure", none)).alias("gain"))
-    of_pairs = read.select("row", F.explode("pairs").alias("pair")).join(
-        others.mapInArrow(_gains(sent), "pair long, gain double"), "pair").select("row", F.lit(0).alias("known"), none.alias("base"), "gain")
-    first = states.select(F.col("word").alias("first"), F.col("n").alias("first_n"), "failure")
-    gains = spelled.join(first, "first").select(
-        "spelled", (F.log10((F.col("n") - DISCOUNT) / F.col("first_n") / F.col("chance")) - F.col("failure")).alias("gain"))
-    of_spelled = read.select("row", F.explode("spelled").alias("spelled")).join(gains, "spelled").select(
-        "row", F.lit(0).alias("known"), none.alias("base"), "gain")
-    rest = of_words.unionByName(of_pairs).unionByName(of_spelled).groupBy("row").agg(
-        F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("gain").alias("gain"))
-    base = F.col("base") + F.coalesce("rare_base", none)
-    return read.drop("rare", "pairs", "spelled").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("arcs") + F.coalesce("gain", none)).alias("score"))
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "language-model")
+    docs.select("doc_id", F.coalesce(known, F.lit(False)).alias("known"), "text").mapInArrow(_encode, BLOCKS).write.option(
+        "compression", "zstd").parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    tokens, total = (x or 0 for x in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
+    blocks.select("block", "known", "lengths", "tokens", "words").mapInArrow(_ask(tokens // BUCKET + 1), ASKED).groupBy(
+        "size", "bucket").applyInArrow(_count, ANSWERED).write.option("compression", "zstd").parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    distinct = counts.where("size = 1").agg(F.sum("distinct")).first()[0] or 0
+    return blocks.select("block", "doc_ids", "lengths", "tokens", "words").groupBy("block").cogroup(
+        counts.drop("distinct").groupBy("block")).applyInArrow(_score(total, distinct), SCORES)

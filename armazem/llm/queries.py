@@ -103,7 +103,7 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probability of each document under a model of the others' words; fold 1 is held out."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
-    return score_texts(docs, docs.where(~held_out)).select(
+    return score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,4 +1,4 @@
-"""Word frequencies against a plain count; the automaton's probabilities add up to one."""
+"""Scores against a plain count of words and pairs; a state's probabilities add up to one."""
 
 import math
 import random
@@ -6,55 +6,51 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from armazem.llm import language_model
-from armazem.llm.language_model import Automaton, score_texts
+from armazem.llm.language_model import PRIOR, Automaton, score_texts
 
 
-def test_base_scores_match_a_plain_count(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 6)
-    monkeypatch.setattr(language_model, "STATES", 4)
+def _lower(text):
+    return [w if w == "É" else w.lower() for w in (text or "").split()] + [""]
+
+
+@pytest.mark.parametrize("block, bucket", [(8 << 20, 4 << 20), (60, 50), (0, 5)])
+def test_scores_match_a_plain_count_whatever_the_blocks(spark, monkeypatch, block, bucket):
+    monkeypatch.setattr(language_model, "BLOCK", block)
+    monkeypatch.setattr(language_model, "BUCKET", bucket)
     rng = random.Random(9)
-    rows = [(i, " ".join(rng.choice(["A", "b", "c", "É", f"x{rng.randrange(40)}"]) for _ in range(rng.randrange(30)))) for i in range(80)]
-    rows += [(200, None), (201, ""), (201, "b b"), (None, "zz b")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    lower = lambda t: [w if w == "É" else w.lower() for w in (t or "").split()] + [None]
-    counts = Counter(w for i, t in rows if i is not None and i < 60 for w in lower(t))
+    rows = [(i, " ".join(rng.choice(["A", "b", "c", "É", f"x{rng.randrange(12)} y{rng.randrange(3)}"]) for _ in range(rng.randrange(30))))
+            for i in range(80)]
+    rows += [(200, None), (201, ""), (201, "b b"), (None, "zz b"), (202, "a new pair")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, score string").repartition(3)
+    known = [_lower(t) for i, t in rows if i is not None and i < 60]
+    counts = Counter(w for t in known for w in t)
+    pairs = Counter(p for t in known for p in zip(["", *t], t))
     total, distinct = sum(counts.values()), len(counts)
-    expected = [(i, len(lower(t)), sum(counts[w] > 0 for w in lower(t)), total,
-                 round(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in lower(t)), 6)) for i, t in rows]
-    found = score_texts(docs, docs.where("doc_id < 60")).collect()
-    assert sorted(((*r[:4], round(r.base_score, 6)) for r in found), key=str) == sorted(expected, key=str)
-    assert sum(r.score for r in found) > sum(r.base_score for r in found) - 30
-    assert score_texts(docs, docs.limit(0)).count() == len(rows)
+    word = lambda w: (counts[w] + 0.5) / (total + 0.5 * (distinct + 1))
+    chance = lambda h, w: (pairs[h, w] + PRIOR * word(w)) / (counts[h] + PRIOR)
+    expected = []
+    for i, text in rows:
+        tokens = _lower(text)
+        expected.append((i, len(tokens), sum(counts[w] > 0 for w in tokens), total,
+                         round(sum(math.log10(word(w)) for w in tokens), 6),
+                         round(sum(math.log10(chance(*p)) for p in zip(["", *tokens], tokens)), 6)))
+    found = [(*r[:4], round(r.base_score, 6), round(r.score, 6)) for r in score_texts(docs, F.col("doc_id") < 60).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_without_known_texts_or_without_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in score_texts(docs, F.lit(False)).collect()} == {(1, 3, 0, 0), (2, 1, 0, 0)}
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_arcs_and_failures_of_a_state_add_up_to_one():
-    common = [(b"", 10), (b"a", 50), (b"b", 40)]
-    pairs, counts = np.array([1 * language_model.STATES + 2, 1 * language_model.STATES + 1]), np.array([30, 5])
-    model = Automaton(common, 110, 5, pairs, counts)
-    seen = 10 ** model.words
-    after_a = [10 ** (p + model.gain[list(model.arcs).index(language_model.STATES + i)]) if i else seen[0] * 10 ** model.failure[1]
-               for i, p in enumerate(model.words)]
-    rest = (1 - seen.sum()) * 10 ** model.failure[1]
-    assert sum(after_a) + rest == pytest.approx(1)
-
-
-def test_scores_do_not_depend_on_the_size_of_the_automaton(spark, monkeypatch):
-    rng = random.Random(4)
-    rows = [(i, " ".join(rng.choice(["a", "b", "\u00e9", f"x{rng.randrange(12)} y{rng.randrange(3)}"]) for _ in range(rng.randrange(25)))) for i in range(90)]
-    docs = spark.createDataFrame([*rows, (90, None), (91, "a new pair")], "doc_id long, text string")
-    read = lambda t: ["", *(t or "").split(), ""]
-    known = [read(t) for i, t in rows if i < 60]
-    counts = Counter(w for t in known for w in t[1:])
-    pairs = {pair: n for pair, n in Counter(p for t in known for p in zip(t, t[1:])).items() if n > 1}
-    word = lambda w: (counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
-    share = {(h, w): (n - 0.75) / counts[h] for (h, w), n in pairs.items()}
-    failure = {h: (1 - sum(x for p, x in share.items() if p[0] == h)) / (1 - sum(word(p[1]) for p in share if p[0] == h)) for h in counts}
-    chance = lambda h, w: share.get((h, w)) or failure.get(h, 1) * word(w)
-    expected = {i: sum(math.log10(chance(*p)) for p in zip(read(t), read(t)[1:])) for i, t in [*rows, (90, None), (91, "a new pair")]}
-    for common, arcs in ((100, 1000), (5, 4), (2, 0)):
-        monkeypatch.setattr(language_model, "COMMON_WORDS", common)
-        monkeypatch.setattr(language_model, "ARCS", arcs)
-        found = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 60")).collect()}
-        assert found == pytest.approx(expected)
+    frequencies = np.array([10, 50, 40])
+    steps = np.array([1 << 32, 1 << 32 | 1, 1 << 32 | 2], np.uint64)
+    model = Automaton(frequencies, 100, 3, steps, np.array([0, 20, 30]))
+    unknown = 0.5 / (100 + 0.5 * 4)
+    assert len(model.arcs) == 2
+    assert (10 ** model.read(steps)).sum() + 10 ** model.failure[1] * unknown == pytest.approx(1)
