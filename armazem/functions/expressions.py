@@ -25,15 +25,17 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def attribute_text(columns: Iterable[str | Column]) -> Column:
+    """Tracked values as text: dates ``yyyy-MM-dd``, decimals with their scale, NULL empty, joined by ``|``."""
+    return F.concat_ws("|", *[F.coalesce(col(c).cast("string"), F.lit("")) for c in columns])
+
+
 def attribute_digest(columns: Iterable[str | Column]) -> Column:
     """Change-detection digest: MD5 (16 bytes) of the tracked values as text.
 
-    Values are cast to text (dates ``yyyy-MM-dd``, decimals with their scale),
-    NULL becomes the empty text, and the texts are joined by ``|``. The text is
-    used exactly as stored, so case, spaces and Unicode form all count.
+    The text is used exactly as stored, so case, spaces and Unicode form all count.
     """
-    parts = [F.coalesce(col(c).cast("string"), F.lit("")) for c in columns]
-    return F.unhex(F.md5(F.concat_ws("|", *parts)))
+    return F.unhex(F.md5(attribute_text(columns)))
 
 
 def is_integer_text(text: Column) -> Column:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from armazem.functions.spelling import standardised
 from armazem.model import CUSTOMER, FEED_KEYS, FEED_SCHEMAS, Entity
 from armazem.operators.validation import conform, judged_records, staged_records
 from armazem.sources.store import Entry, SnapshotStore
@@ -19,6 +20,8 @@ from armazem.sources.tables import literal_frame
 
 #: Lists of customers whose personal data were erased; no load may bring them back.
 ERASED = "clientes_apagados"
+#: Versions merged because they differed only in spelling; later loads bring texts to that spelling.
+MERGED = "versoes_unidas"
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,8 @@ class StagedFeed:
         passes = F.size("regras") == 0
         self.frame = judged.where(passes).drop("regras")
         if entity is not None:
+            if store.paths(MERGED):
+                self.frame = standardised(self.frame, [entity.feed_column(c) for c in entity.tracked])
             self.frame = staged_records(entity, self.frame)
         self.rejections = judged.select(
             F.lit(table).alias("tabela"), "source_file", F.col(self.key).cast("bigint").alias("chave"),
