@@ -3,6 +3,8 @@
 Each export writes CSV parts (UTF-8, header, byte-order mark) to a new folder
 under the session's shared scratch root and returns what reads back from the
 files with the frame's own schema, so a caller sees exactly what was written.
+Exports that have a row per sale or customer are gzip files (``.csv.gz``), a
+small part of the text's size; reports of one file are plain text.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ SALE_LABELS = ("fato_id", "faixa_venda", "sazonalidade", "performance_vendedor",
 
 def _export(spark: SparkSession, df: DataFrame, label: str, single_file: bool = False
             ) -> DataFrame:
-    path = write_csv(df, f"{new_run_dir(spark, label)}/csv", single_file=single_file)
+    path = write_csv(df, f"{new_run_dir(spark, label)}/csv", single_file=single_file,
+                     compression="none" if single_file else "gzip")
     return read_csv(spark, path, csv_schema(df))
 
 

@@ -6,7 +6,8 @@ and the empty text as ``""``, so both survive a round trip. Every part file
 starts with a byte-order mark: the first header name carries U+FEFF.
 
 Output is a folder of part files written by the executors; a single file is
-opt-in for small, already aggregated reports.
+opt-in for small, already aggregated reports. Parts of large exports may be
+compressed.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def binary_as_hex(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = True, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, bom: bool = True, single_file: bool = False,
+              compression: str = "none") -> str:
     """Write ``df`` as CSV parts under ``path`` (a new folder); returns ``path``."""
     out = binary_as_hex(df)
     if bom:
@@ -47,7 +49,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True, single_file: bool = Fa
         out = out.withColumnRenamed(first, BOM + first)
     if single_file:
         out = out.coalesce(1)
-    out.write.options(**WRITE_OPTIONS).csv(path)
+    out.write.options(**WRITE_OPTIONS).csv(path, compression=compression)
     return path
 
 

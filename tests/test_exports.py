@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import tempfile
 from decimal import Decimal
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -39,6 +41,15 @@ def test_round_trip_keeps_every_value(spark):
             assert fh.read(3) == b"\xef\xbb\xbf"
 
 
+def test_large_exports_are_compressed_parts(spark, sf001):
+    back = X.export_enriched_csv(spark, sf001)
+    parts = [unquote(urlparse(f).path) for f in back.inputFiles()]
+    assert parts
+    for part in parts:
+        with gzip.open(part) as fh:
+            assert fh.read(3) == b"\xef\xbb\xbf"
+
+
 @pytest.mark.parametrize("name,job", [
     ("export_enriched_csv", X.export_enriched_csv),
     ("sales_enrichment_export", X.sales_enrichment_export),
