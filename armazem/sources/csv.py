@@ -6,8 +6,9 @@ and the empty text as ``""``, so both survive a round trip. Every part file
 starts with a byte-order mark: the first header name carries U+FEFF.
 
 Output is a folder of part files written by the executors; a single file is
-opt-in for small, already aggregated reports. Parts of large exports may be
-compressed.
+opt-in for small, already aggregated reports. Parts of large exports are bounded in
+rows and may be compressed: a reader takes a part whole, since a quoted value may hold
+line breaks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ BOM = "\ufeff"
 # is NULL, a quoted empty field is the empty text.
 _NO_NULL_TEXT = "\u0000"
 
+#: Rows of a part file at most.
+PART_ROWS = 500_000
+
 WRITE_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -49,7 +53,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True, single_file: bool = Fa
         out = out.withColumnRenamed(first, BOM + first)
     if single_file:
         out = out.coalesce(1)
-    out.write.options(**WRITE_OPTIONS).csv(path, compression=compression)
+    out.write.options(**WRITE_OPTIONS, maxRecordsPerFile=0 if single_file else PART_ROWS).csv(path, compression=compression)
     return path
 
 

@@ -41,13 +41,15 @@ def test_round_trip_keeps_every_value(spark):
             assert fh.read(3) == b"\xef\xbb\xbf"
 
 
-def test_large_exports_are_compressed_parts(spark, sf001):
+def test_large_exports_are_compressed_parts_of_bounded_length(spark, sf001, monkeypatch):
+    monkeypatch.setattr("armazem.sources.csv.PART_ROWS", 1000)
     back = X.export_enriched_csv(spark, sf001)
     parts = [unquote(urlparse(f).path) for f in back.inputFiles()]
-    assert parts
+    assert len(parts) >= back.count() / 1000 > 1
     for part in parts:
         with gzip.open(part) as fh:
-            assert fh.read(3) == b"\xef\xbb\xbf"
+            text = fh.read()
+        assert text.startswith(b"\xef\xbb\xbf") and text.count(b"\n") <= 1001
 
 
 @pytest.mark.parametrize("name,job", [
