@@ -47,3 +47,10 @@ def test_star_join_does_not_sort_the_sales_of_a_frequent_customer(spark, fact, l
     wide = E.star_join(fact, customers(spark), None, None, None)
     assert_looked_up(wide)
     assert sorted(r.cod_cliente or 0 for r in wide.collect()) == [0] + [50] * 10
+
+
+def test_sales_get_sellers_and_first_purchases_without_a_sort(fact, large_tables):
+    assert_looked_up(E.seller_performance(fact, E.Cuts(seller=[5, 500])))
+    first = E.new_vs_returning(fact)
+    assert_looked_up(first)
+    assert {r.novo_recorrente for r in first.collect()} == {"Novo"}
