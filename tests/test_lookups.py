@@ -54,3 +54,9 @@ def test_sales_get_sellers_and_first_purchases_without_a_sort(fact, large_tables
     first = E.new_vs_returning(fact)
     assert_looked_up(first)
     assert {r.novo_recorrente for r in first.collect()} == {"Novo"}
+
+
+def test_sales_get_their_customers_tier_without_a_sort(fact, large_tables):
+    tiers = E.customer_tier(fact, E.Cuts(tier=[10, 50]))
+    assert_looked_up(tiers)
+    assert sorted((r.cliente_sk, r.categoria_cliente) for r in tiers.collect()) == [(1, "Ouro")] * 10 + [(7, "Bronze")]
