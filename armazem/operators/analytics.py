@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from armazem.functions.expressions import key_to_date
 from armazem.model import CALENDAR_END, CALENDAR_START, SUM_MONEY
 from armazem.operators.components import connected_components
+from armazem.operators.lookups import lookup
 from armazem.operators.quantiles import exact_quantiles
 
 RFM_PROBS = (0.2, 0.4, 0.6, 0.8)
@@ -36,7 +37,7 @@ def customer_sales(fact: DataFrame, dim_cliente: DataFrame) -> DataFrame:
         "fato_id", "cliente_sk", "qtde", "vl_total",
         F.when(day.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)), day).alias("dia"))
     keys = dim_cliente.select("cliente_sk", "cod_cliente")
-    return sales.join(keys, "cliente_sk", "inner").where(F.col("dia").isNotNull())
+    return sales.join(lookup(keys), "cliente_sk", "inner").where(F.col("dia").isNotNull())
 
 
 def customer_activity(sales: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from armazem.model import FACT_SCHEMA
+from armazem.operators import analytics as AN
 from armazem.operators import enrich as E
 from armazem.operators import lookups
 
@@ -60,3 +61,9 @@ def test_sales_get_their_customers_tier_without_a_sort(fact, large_tables):
     tiers = E.customer_tier(fact, E.Cuts(tier=[10, 50]))
     assert_looked_up(tiers)
     assert sorted((r.cliente_sk, r.categoria_cliente) for r in tiers.collect()) == [(1, "Ouro")] * 10 + [(7, "Bronze")]
+
+
+def test_customer_sales_are_keyed_without_a_sort(spark, fact, large_tables):
+    keyed = AN.customer_sales(fact, customers(spark))
+    assert_looked_up(keyed)
+    assert keyed.count() == 10
