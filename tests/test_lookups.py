@@ -67,3 +67,9 @@ def test_customer_sales_are_keyed_without_a_sort(spark, fact, large_tables):
     keyed = AN.customer_sales(fact, customers(spark))
     assert_looked_up(keyed)
     assert keyed.count() == 10
+
+
+def test_segments_do_not_sort_the_sales_of_a_frequent_customer(spark, fact, large_tables):
+    segments = AN.rfm_segments(AN.customer_sales(fact, customers(spark)))
+    assert_looked_up(segments)
+    assert [(r.cod_cliente, r.frequencia) for r in segments.collect()] == [(50, 10)]
