@@ -17,6 +17,7 @@ from armazem.model import (
 from armazem.operators import facts as FA
 from armazem.operators.history import neighbour_changes
 from armazem.operators.keys import max_key, number_by_batch
+from armazem.operators.lookups import lookup
 from armazem.operators.validation import in_calendar
 from armazem.plans.catchup import LOADED, PENDING, Period, fact_columns, load_histories, load_period
 from armazem.plans.loads import UNMATCHED, TableState, Warehouse, append_checked
@@ -224,7 +225,7 @@ def repaired(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     marked = fact.select(*FACT_COLUMNS)
     for e in FACT_ENTITIES:
         known = dims[e.name].select(e.surrogate_key).withColumn(f"sem_{e.name}", F.lit(False))
-        marked = marked.join(known, e.surrogate_key, "left").fillna(True, [f"sem_{e.name}"])
+        marked = marked.join(lookup(known), e.surrogate_key, "left").fillna(True, [f"sem_{e.name}"])
     marked = marked.withColumn("sem_data", ~F.coalesce(in_calendar(key_to_date(F.col("data_sk"))), F.lit(False)))
     bad = F.col("sem_data") | F.col("sem_cliente") | F.col("sem_produto") | F.col("sem_vendedor")
     first = F.min(F.when(~bad, F.col("fato_id"))).over(Window.partitionBy("cod_venda_origem"))

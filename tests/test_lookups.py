@@ -10,6 +10,7 @@ from armazem.model import FACT_SCHEMA
 from armazem.operators import analytics as AN
 from armazem.operators import enrich as E
 from armazem.operators import lookups
+from armazem.plans.aftercare import repaired
 
 
 @pytest.fixture
@@ -73,3 +74,10 @@ def test_segments_do_not_sort_the_sales_of_a_frequent_customer(spark, fact, larg
     segments = AN.rfm_segments(AN.customer_sales(fact, customers(spark)))
     assert_looked_up(segments)
     assert [(r.cod_cliente, r.frequencia) for r in segments.collect()] == [(50, 10)]
+
+
+def test_repair_looks_keys_up_without_sorting_the_fact(spark, fact, large_tables):
+    dims = {name: spark.range(1, 2).withColumnRenamed("id", f"{name}_sk") for name in ("cliente", "produto", "vendedor")}
+    judged = repaired(fact, dims)
+    assert "SortMergeJoin" not in plan_text(judged)
+    assert [r.fato_id for r in judged.where("acao = 'QUARENTENA'").collect()] == [10]
