@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from armazem.functions.expressions import attribute_digest, attribute_text
 from armazem.functions.spelling import standardised
 from armazem.model import ENTITIES, FACT, FACT_COLUMNS, FACT_ENTITIES, FACT_SCHEMA, Entity
+from armazem.operators.lookups import lookup
 from armazem.plans.aftercare import loaded_period
 from armazem.plans.staging import MERGED
 from armazem.session import new_run_dir
@@ -50,7 +51,7 @@ def standardise(dims: dict[str, DataFrame], fact: DataFrame, store: SnapshotStor
     sales = fact.select(*FACT_COLUMNS)
     for e in FACT_ENTITIES:
         moved = merged[e.name].where(F.col(e.surrogate_key) != F.col("mantida")).select(e.surrogate_key, "mantida")
-        sales = sales.join(moved, e.surrogate_key, "left") \
+        sales = sales.join(lookup(moved), e.surrogate_key, "left") \
             .withColumn(e.surrogate_key, F.coalesce("mantida", e.surrogate_key)).drop("mantida")
     load_id = store.append(FACT, sales.select(*FACT_COLUMNS).withColumn("ano_mes", F.floor(F.col("data_sk") / 100).cast("int")), ["ano_mes"])
     written = spark.read.schema(T.StructType([*FACT_SCHEMA.fields, T.StructField("load_id", T.StringType())])) \
