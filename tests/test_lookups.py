@@ -11,6 +11,7 @@ from armazem.operators import analytics as AN
 from armazem.operators import enrich as E
 from armazem.operators import lookups
 from armazem.plans.aftercare import repaired
+from armazem.plans.loads import TableState, with_known_keys
 
 
 @pytest.fixture
@@ -81,3 +82,12 @@ def test_repair_looks_keys_up_without_sorting_the_fact(spark, fact, large_tables
     judged = repaired(fact, dims)
     assert "SortMergeJoin" not in plan_text(judged)
     assert [r.fato_id for r in judged.where("acao = 'QUARENTENA'").collect()] == [10]
+
+
+def test_constraint_check_of_few_sales_shuffles_neither_fact_nor_dimensions(spark, fact, large_tables):
+    new = fact.where("fato_id < 3")
+    dims = {name: TableState(spark.range(1, 2).withColumnRenamed("id", f"{name}_sk"), rows=10_000_000)
+            for name in ("cliente", "produto", "vendedor")}
+    checked = with_known_keys(new, fact.where("fato_id <> 2"), dims, 3)
+    assert plan_text(checked).count("LeftSemi, BuildRight") == 4
+    assert sorted((r.fato_id, r._held, r._cliente) for r in checked.collect()) == [(0, True, True), (1, True, True), (2, None, True)]
