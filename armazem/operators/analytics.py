@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from armazem.functions.expressions import key_to_date
 from armazem.model import CALENDAR_END, CALENDAR_START, SUM_MONEY
 from armazem.operators.components import connected_components
+from armazem.operators.enrich import written
 from armazem.operators.lookups import lookup
 from armazem.operators.quantiles import exact_quantiles
 
@@ -62,17 +63,19 @@ def rfm_segments(sales: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency and monetary scores (1 to 5) and a named segment.
 
     ``as_of`` defaults to the day after the last sale. Scores use exact
-    quintiles over all customers; recency scores high when recent.
+    quintiles over all customers; recency scores high when recent. The quintiles take many
+    passes, so they read a written table of the customers instead of all sales each time.
     """
-    activity = customer_activity(sales)
+    activity = customer_activity(sales).select("cod_cliente", "ultima_compra", "frequencia", "valor")
+    measured = written(activity, "customer-activity")
     if as_of is None:
-        last = sales.agg(F.max("dia")).first()[0]
+        last = measured.agg(F.max("ultima_compra")).first()[0]
         as_of = (last or dt.date.today()) + dt.timedelta(days=1)
-    activity = activity.withColumn(
-        "recencia_dias", F.datediff(F.lit(as_of.isoformat()).cast("date"), F.col("ultima_compra")))
-    r_cuts = exact_quantiles(activity, "recencia_dias", RFM_PROBS)
-    f_cuts = exact_quantiles(activity, "frequencia", RFM_PROBS)
-    m_cuts = exact_quantiles(activity, "valor", RFM_PROBS)
+    recency = F.datediff(F.lit(as_of.isoformat()).cast("date"), F.col("ultima_compra"))
+    activity = activity.withColumn("recencia_dias", recency)
+    r_cuts = exact_quantiles(measured.withColumn("recencia_dias", recency), "recencia_dias", RFM_PROBS)
+    f_cuts = exact_quantiles(measured, "frequencia", RFM_PROBS)
+    m_cuts = exact_quantiles(measured, "valor", RFM_PROBS)
     scored = activity.select(
         "cod_cliente", "ultima_compra", "recencia_dias", "frequencia", "valor",
         _score(F.col("recencia_dias"), r_cuts, higher_is_better=False).alias("r"),

@@ -77,6 +77,13 @@ def test_segments_do_not_sort_the_sales_of_a_frequent_customer(spark, fact, larg
     assert [(r.cod_cliente, r.frequencia) for r in segments.collect()] == [(50, 10)]
 
 
+def test_quintiles_of_customers_do_not_read_the_sales_again(spark, fact, monkeypatch):
+    plans, exact = [], AN.exact_quantiles
+    monkeypatch.setattr(AN, "exact_quantiles", lambda df, *given: plans.append(plan_text(df)) or exact(df, *given))
+    AN.rfm_segments(AN.customer_sales(fact, customers(spark)))
+    assert len(plans) == 3 and not [plan for plan in plans if "Join" in plan]
+
+
 def test_repair_looks_keys_up_without_sorting_the_fact(spark, fact, large_tables):
     dims = {name: spark.range(1, 2).withColumnRenamed("id", f"{name}_sk") for name in ("cliente", "produto", "vendedor")}
     judged = repaired(fact, dims)
