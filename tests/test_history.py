@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armazem.model import ENTITIES, FACT, FACT_ENTITIES, FEED_SCHEMAS, FEED_TABLES, SELLER
+from armazem.operators import facts as FA
 from armazem.operators.history import as_left_by, latest, snapshot_changes
 from armazem.operators.keys import assign_keys, number_by_batch
 from armazem.operators.scd2 import merge_batch
@@ -17,7 +18,7 @@ from armazem.plans.catchup import LOADED, load_period, reconciliation
 from armazem.plans.loads import NightlyRun, daily_load, files_by_day, write_history
 from armazem.plans.staging import StagedFeed, from_files
 from armazem.sources.store import SnapshotStore
-from seed import D1, D2, empty_warehouse, seed_feeds, stamp
+from seed import D1, D2, at, empty_warehouse, seed_feeds, stamp
 
 
 def store(spark):
@@ -153,3 +154,30 @@ def test_recovered_and_pending_sales(spark, period):
 
 def test_feed_tables_are_all_loaded():
     assert set(FEED_TABLES) == set(FEED_SCHEMAS)
+
+
+def test_a_night_reads_a_dimension_once_for_all_files_of_the_day(spark, monkeypatch):
+    # Made-up sellers, sent in four files on one day: two change back and forth, one is new in the last file.
+    feeds, start = seed_feeds(spark), empty_warehouse(spark)
+    regions = {1: ["SUL", "NORTE", "SUL", "LESTE"], 2: ["SUL", "NORTE", "NORTE", "SUL"], 4: [None, None, None, "SUL"]}
+    sent = [(key, "Bento", each[i], None, at(D2, 3 + i), f"vendedores_{i}.csv") for i in range(4) for key, each in regions.items() if each[i]]
+    feeds["feed_vendedor"] = feeds["feed_vendedor"].unionByName(spark.createDataFrame(sent, FEED_SCHEMAS["feed_vendedor"]))
+    plans, write = [], SnapshotStore.write_snapshot
+
+    def watched(self, table, df, label=""):
+        if table == "dim_vendedor" and label == f"{D2:%Y%m%d}":
+            plans.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n"))
+        return write(self, table, df, label)
+
+    monkeypatch.setattr(SnapshotStore, "write_snapshot", watched)
+    nightly = daily_load(spark, feeds, start, store(spark))
+    assert len(plans) == 1 and plans[0].count("dt_inicio") == 1
+    history = load_period(spark, feeds, start, store(spark), ENTITIES).dimension(SELLER)
+    assert rows(history.select(*SELLER.dimension_columns)) == rows(nightly.warehouse.dims["vendedor"])
+
+
+def test_the_given_sales_are_searched_once_per_load(spark, monkeypatch):
+    searched, existing = [], FA.existing_ids
+    monkeypatch.setattr(FA, "existing_ids", lambda fact, *given: searched.append("held_sales" in "".join(fact.inputFiles())) or existing(fact, *given))
+    daily_load(spark, seed_feeds(spark), empty_warehouse(spark), store(spark))
+    assert searched.count(False) == 2  # one sales file on each of two days
