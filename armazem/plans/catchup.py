@@ -20,7 +20,7 @@ from armazem.model import ENTITIES, FACT, FACT_COLUMNS, FACT_ENTITIES, FACT_SCHE
 from armazem.operators import facts as FA
 from armazem.operators.history import in_force_after, latest
 from armazem.operators.keys import max_key, number_by_batch
-from armazem.plans.loads import UNMATCHED, TableState, Warehouse, append_checked, write_history
+from armazem.plans.loads import UNMATCHED, TableState, Warehouse, append_checked, held_sales, write_history
 from armazem.plans.staging import StagedFeed
 from armazem.sources.store import Entry, SnapshotStore
 from armazem.sources.tables import literal_frame
@@ -70,7 +70,8 @@ def load_period(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehou
         staged, histories = load_histories(spark, feeds, start.dims, store, entities, quarantine)
         sales = waiting.result()
     given = start.fact.select(*FACT_COLUMNS)
-    arrivals = judged_arrivals(sales.numbered(), histories, given, start.unmatched)
+    held = held_sales(store, sales.frame, given)
+    arrivals = judged_arrivals(sales.numbered(), histories, held, start.unmatched)
     arrivals = spark.read.schema(arrivals.schema).parquet(store.write_snapshot("arrivals", arrivals))
     entries = []
     loaded = arrivals.where(F.col("outcome") == LOADED)
@@ -78,7 +79,7 @@ def load_period(spark: SparkSession, feeds: dict[str, DataFrame], start: Warehou
     appended = literal_frame(spark, [], FACT_SCHEMA)
     if not loaded.isEmpty():
         dims = {e.name: TableState(latest(histories[e.name]), rows=FA.BROADCAST_ROWS + 1) for e in FACT_ENTITIES}
-        load_id = append_checked(store, fact_columns(numbered), given, dims)
+        load_id = append_checked(store, fact_columns(numbered), held, dims)
         entries.append(Entry(FACT, None, load_id))
         appended = store.appended(FACT, list(FACT_COLUMNS), [load_id])
     flags = [F.col(e.surrogate_key).isNull().alias(f"sem_{e.name}") for e in FACT_ENTITIES]

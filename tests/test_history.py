@@ -181,3 +181,10 @@ def test_the_given_sales_are_searched_once_per_load(spark, monkeypatch):
     monkeypatch.setattr(FA, "existing_ids", lambda fact, *given: searched.append("held_sales" in "".join(fact.inputFiles())) or existing(fact, *given))
     daily_load(spark, seed_feeds(spark), empty_warehouse(spark), store(spark))
     assert searched.count(False) == 2  # one sales file on each of two days
+
+
+def test_a_period_searches_the_given_sales_once(spark, monkeypatch):
+    searched, existing = [], FA.existing_ids
+    monkeypatch.setattr(FA, "existing_ids", lambda fact, *given: searched.append("held_sales" in "".join(fact.inputFiles())) or existing(fact, *given))
+    load_period(spark, seed_feeds(spark), empty_warehouse(spark), store(spark), ENTITIES)
+    assert searched == [False, True]
